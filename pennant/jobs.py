@@ -9,12 +9,16 @@ they stored or computed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from pennant.functions import columns as C
 from pennant.operators.scaling import first_match as _first_match
 from pennant.operators.scaling import metrics_long, minmax_scale
-from pennant.plans import profiles, teams
+from pennant.plans import accounts, boxscores, profiles, rankings, scoreboard, teams
+from pennant.plans.pages import boxscore_pages
+from pennant.sources import archive
+from pennant.sources import sinks
+from pennant.sources.storage import run_dir
 from pennant.sources.tables import read_table
 
 # Team metrics scaled as stored (no turning), in table order.
@@ -122,3 +126,236 @@ def player_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+# --- accounts and favourites ---------------------------------------------------
+
+def scan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "account_docs")
+
+
+def validate_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.validate_signups(_t(spark, data_dir, "signups"))
+
+
+def credential_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.credential_digest(_t(spark, data_dir, "signups"))
+
+
+def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.register_accounts(
+        _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "signups")
+    )
+
+
+def signup_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate a batch of signups, write the next account table and the outcomes."""
+    out = out_dir or run_dir(spark, "signup_batch")
+    docs, signups = _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "signups")
+    sinks.write_new(accounts.register_accounts(docs, signups), f"{out}/accounts")
+    sinks.write_new(accounts.signup_outcomes(docs, signups), f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes")
+
+
+def delete_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.delete_accounts(
+        _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "auth_requests")
+    )
+
+
+def account_deletion_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                           ) -> DataFrame:
+    """Apply delete requests, write the next account table and a row per request."""
+    out = out_dir or run_dir(spark, "account_deletion_batch")
+    docs, reqs = _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "auth_requests")
+    sinks.write_new(accounts.delete_accounts(docs, reqs), f"{out}/accounts")
+    sinks.write_new(accounts.deletion_outcomes(docs, reqs), f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes")
+
+
+def login_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.login_audit(
+        _t(spark, data_dir, "auth_requests"), _t(spark, data_dir, "account_docs")
+    )
+
+
+def favorites_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.favorites_of(_t(spark, data_dir, "account_docs"))
+
+
+def favorite_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.favorite_counts(_t(spark, data_dir, "account_docs"))
+
+
+def favorite_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.favorite_flags(
+        _t(spark, data_dir, "fav_commands"), _t(spark, data_dir, "account_docs")
+    )
+
+
+def favorite_player_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.favorite_player_details(
+        _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "players")
+    )
+
+
+def apply_team_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.apply_team_favorites(
+        _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "fav_commands")
+    )
+
+
+def apply_player_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.apply_player_favorites(
+        _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "fav_commands")
+    )
+
+
+def favorites_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the whole favourite command log and write the next snapshot."""
+    out = out_dir or run_dir(spark, "favorites_batch")
+    snapshot = accounts.apply_all_favorites(
+        _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "fav_commands")
+    )
+    sinks.write_new(snapshot, f"{out}/accounts")
+    return spark.read.parquet(f"{out}/accounts")
+
+
+def mypage_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshot = accounts.apply_all_favorites(
+        _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "fav_commands")
+    )
+    return accounts.mypage_favorites(
+        snapshot, _t(spark, data_dir, "teams"), _t(spark, data_dir, "players")
+    )
+
+
+# --- scoreboards -------------------------------------------------------------------
+
+def scoreboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoreboard.scoreboard_cards(_t(spark, data_dir, "fetched_pages"))
+
+
+def scoreboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoreboard.scoreboard_rows(_t(spark, data_dir, "fetched_pages"))
+
+
+def scoreboard_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the latest state of every scoreboard game as a table and return it."""
+    out = out_dir or run_dir(spark, "scoreboard_latest")
+    latest = scoreboard.scoreboard_latest(_t(spark, data_dir, "fetched_pages"))
+    latest.write.mode("overwrite").parquet(f"{out}/latest")
+    return spark.read.parquet(f"{out}/latest")
+
+
+def game_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoreboard.game_outcome(scoreboard.scoreboard_latest(_t(spark, data_dir, "fetched_pages")))
+
+
+# --- standings and ranks --------------------------------------------------------------
+
+def standings_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.standings_cells(_t(spark, data_dir, "fetched_pages"))
+
+
+def standings_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.standings_rows(rankings.standings_cells(_t(spark, data_dir, "fetched_pages")))
+
+
+def standings_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each league's current standings and return them."""
+    out = out_dir or run_dir(spark, "standings_latest")
+    pages = _t(spark, data_dir, "fetched_pages")
+    latest = rankings.standings_latest(rankings.standings_rows(rankings.standings_cells(pages)))
+    latest.write.mode("overwrite").parquet(f"{out}/standings")
+    return spark.read.parquet(f"{out}/standings")
+
+
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.rank_series(_t(spark, data_dir, "rank_history"), _t(spark, data_dir, "fetched_pages"))
+
+
+def union_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _series(spark, data_dir)
+
+
+def mean_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.mean_rank(_series(spark, data_dir))
+
+
+def rank_predicted_vs_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.rank_predicted_vs_current(rankings.mean_rank(_series(spark, data_dir)))
+
+
+def rank_history_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.rank_history_series(rankings.mean_rank(_series(spark, data_dir)))
+
+
+def rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.rank_shift(rankings.mean_rank(_series(spark, data_dir)))
+
+
+# --- box scores and the game archive ------------------------------------------------------
+
+def boxscore_stadiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boxscores.boxscore_stadiums(_t(spark, data_dir, "fetched_pages"))
+
+
+def boxscore_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boxscores.boxscore_tokens(_t(spark, data_dir, "fetched_pages"))
+
+
+def boxscore_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boxscores.boxscore_records(_t(spark, data_dir, "fetched_pages"))
+
+
+def decode_boxscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boxscores.decode_boxscores(boxscores.boxscore_records(_t(spark, data_dir, "fetched_pages")))
+
+
+def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    box = boxscore_pages(_t(spark, data_dir, "fetched_pages"))
+    valid = F.col("game_date").isNotNull()
+    return box.select(
+        "page_id", "league", "date_text", "game_date",
+        F.when(valid, F.date_format("game_date", "yyyy/MM/dd")).alias("archive_key"),
+        F.when(valid, F.date_format("game_date", "yyyy-MM-dd")).alias("page_key"),
+    )
+
+
+def game_archive_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Archive every league day not archived yet under ``root`` (a new folder by default)."""
+    root = root or run_dir(spark, "game_archive")
+    recs = boxscores.page_records(_t(spark, data_dir, "fetched_pages"))
+    return archive.update_archive(spark, recs, root)
+
+
+def _archive_in_memory(spark: SparkSession, data_dir: str):
+    recs = boxscores.page_records(_t(spark, data_dir, "fetched_pages"))
+    return boxscores.archive_plan(recs)
+
+
+def match_day_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    games, ledger = _archive_in_memory(spark, data_dir)
+    return boxscores.game_outcomes(games, ledger)
+
+
+def games_on_date(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01", step: int = -1
+                  ) -> DataFrame:
+    games, _ = _archive_in_memory(spark, data_dir)
+    return boxscores.games_on_date(games, as_of=as_of, step=step)
+
+
+def games_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    games, ledger = _archive_in_memory(spark, data_dir)
+    return boxscores.games_per_day(games, ledger)
+
+
+# The regular season: opening day to the last scheduled day.
+SEASON_FIRST_DAY = "2026-03-28"
+SEASON_LAST_DAY = "2026-10-03"
+
+
+def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, ledger = _archive_in_memory(spark, data_dir)
+    return boxscores.missing_dates(
+        _t(spark, data_dir, "teams"), ledger, SEASON_FIRST_DAY, SEASON_LAST_DAY
+    )

@@ -13,12 +13,18 @@ column, so no join is needed to bring page metadata back.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Ship this module's code with the tasks that use it, so executors can run
+# the parser without the package being installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
     "param", "source", "track", "wbr",
