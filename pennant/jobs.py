@@ -16,7 +16,7 @@ from pennant.operators.scaling import first_match as _first_match
 from pennant.operators.scaling import metrics_long, minmax_scale
 from pennant.plans import accounts, boxscores, profiles, rankings, scoreboard, teams
 from pennant.plans.pages import boxscore_pages
-from pennant.sources import archive
+from pennant.sources import archive, profile_store, rank_store
 from pennant.sources import sinks
 from pennant.sources.storage import run_dir
 from pennant.sources.tables import read_table
@@ -359,3 +359,55 @@ def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxscores.missing_dates(
         _t(spark, data_dir, "teams"), ledger, SEASON_FIRST_DAY, SEASON_LAST_DAY
     )
+
+
+# --- stored profiles -------------------------------------------------------------
+
+def _refresh(spark, profiles_df, bounds_df, keys, job, root):
+    root = root or run_dir(spark, job)
+    profile_store.refresh_store(
+        spark, profiles_df, profiles.bounds_fingerprint(bounds_df), keys, f"{root}/profiles"
+    )
+    return profiles_df
+
+
+def team_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store team profiles not stored yet under the current bounds; return all of them."""
+    ts = _t(spark, data_dir, "team_seasons")
+    return _refresh(spark, profiles.team_profile(ts), profiles.team_bounds(ts),
+                    ("league", "team", "season"), "team_profiles", root)
+
+
+def pitcher_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None
+                            ) -> DataFrame:
+    ps = _t(spark, data_dir, "pitcher_seasons")
+    return _refresh(spark, profiles.pitcher_profile(ps), profiles.pitcher_bounds(ps),
+                    profiles.PLAYER_KEYS, "pitcher_profiles", root)
+
+
+def hitter_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None
+                           ) -> DataFrame:
+    hs = _t(spark, data_dir, "hitter_seasons")
+    return _refresh(spark, profiles.hitter_profile(hs), profiles.hitter_bounds(hs),
+                    profiles.PLAYER_KEYS, "hitter_profiles", root)
+
+
+def defense_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None
+                            ) -> DataFrame:
+    fs = _t(spark, data_dir, "fielder_seasons")
+    return _refresh(spark, profiles.defense_profile(fs), profiles.defense_bounds(fs),
+                    profiles.PLAYER_KEYS, "defense_profiles", root)
+
+
+# --- rank outputs ----------------------------------------------------------------
+
+def rank_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the three rank outputs as one new version and publish it at once."""
+    root = root or run_dir(spark, "rank_outputs")
+    means = rankings.mean_rank(_series(spark, data_dir)).checkpoint()
+    rank_store.publish(spark, root, {
+        "rank_predicted_vs_current": rankings.rank_predicted_vs_current(means),
+        "rank_history_series": rankings.rank_history_series(means),
+        "rank_shift": rankings.rank_shift(means),
+    })
+    return means

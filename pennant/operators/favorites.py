@@ -82,7 +82,8 @@ def apply_favorites(
     precomputed :func:`command_summary`, as the streaming job does.
     """
     keys = ["user_id", *item_cols]
-    summary = summary if summary is not None else command_summary(commands, item_cols)
+    if summary is None:
+        summary = command_summary(commands, item_cols)
 
     # Starting list: one entry per item at its first place.
     start = accounts.select("user_id", F.posexplode(list_col).alias("pos", "__item"))

@@ -201,3 +201,36 @@ def player_profile_lookup(
     return joined.select(
         "team", "number", "season", "role", "name", "league", status.alias("status"), "axes"
     )
+
+
+# --- bounds, for stores that must notice when they move -------------------------
+
+def team_bounds(team_seasons: DataFrame) -> DataFrame:
+    return fit_bounds(team_metrics(team_seasons), TEAM_AXES, ["league"])
+
+
+def _turned_bounds(rows: DataFrame, axes: Sequence[str], negated: Sequence[str]) -> DataFrame:
+    turned = rows.withColumns({a: (negate(a) if a in negated else nan_to_null(a)) for a in axes})
+    return fit_bounds(turned, axes, ["league"])
+
+
+def pitcher_bounds(pitcher_seasons: DataFrame, min_innings: float = MIN_QUALIFYING_INNINGS
+                   ) -> DataFrame:
+    return _turned_bounds(qualified_pitchers(pitcher_seasons, min_innings), PITCHER_AXES,
+                          PITCHER_NEGATED)
+
+
+def hitter_bounds(hitter_seasons: DataFrame) -> DataFrame:
+    return _turned_bounds(hitter_seasons, HITTER_AXES, HITTER_NEGATED)
+
+
+def defense_bounds(fielder_seasons: DataFrame) -> DataFrame:
+    return _turned_bounds(fielder_seasons, DEFENSE_METRICS, ())
+
+
+def bounds_fingerprint(bounds: DataFrame) -> DataFrame:
+    """One row per league: a SHA-256 of all its fitted bounds."""
+    values = [c for c in bounds.columns if c != "league"]
+    return bounds.select(
+        "league", F.sha2(F.to_json(F.struct(*sorted(values))), 256).alias("bounds_fp")
+    )
