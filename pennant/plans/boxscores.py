@@ -73,20 +73,22 @@ def boxscore_tokens(fetched_pages: DataFrame) -> DataFrame:
 
 
 def _page_records(p: DataFrame) -> DataFrame:
-    """Per page: ``records`` (stadium first in each) and a page-level ``error``."""
-    blocks = F.col("blocks")
+    """Per page: ``records`` (stadium first in each) and a page-level ``error``.
 
+    Each step is its own projection so that later lambdas read a column
+    instead of re-evaluating the arrays they index into.
+    """
     def needs_repair(b: Column, i: Column) -> Column:
         return (i >= 1) & F.coalesce(F.get(b, 0) == LOSS, F.lit(False))
 
-    fixed = F.transform(
-        blocks,
-        lambda b, i: F.when(needs_repair(b, i), F.concat(F.array(*map(F.lit, REPAIR_PREFIX)), b))
-        .otherwise(b),
+    prefix = F.array(*map(F.lit, REPAIR_PREFIX))
+    step1 = p.select(
+        "page_id", "league", "game_date", "fetched_at", "titles",
+        F.transform("blocks", lambda b, i: F.when(needs_repair(b, i), F.concat(prefix, b)).otherwise(b))
+        .alias("fixed"),
+        F.transform("blocks", needs_repair).alias("repaired"),
     )
-    repaired = F.transform(blocks, needs_repair)
-    n = F.size(blocks)
-    idx = F.when(n >= 2, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
+    fixed, repaired = F.col("fixed"), F.col("repaired")
 
     def opens_pair(i: Column) -> Column:
         return F.coalesce(F.get(F.get(fixed, i), 0).isin(WIN, BEST), F.lit(False))
@@ -94,6 +96,8 @@ def _page_records(p: DataFrame) -> DataFrame:
     def is_rainout(i: Column) -> Column:
         return F.coalesce(F.get(F.get(fixed, i), 1) == RAINOUT, F.lit(False))
 
+    n = F.size(fixed)
+    idx = F.when(n >= 2, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
     starts = F.filter(idx, lambda i: opens_pair(i) | is_rainout(i))
     records = F.transform(
         starts,
@@ -104,7 +108,7 @@ def _page_records(p: DataFrame) -> DataFrame:
         ),
     )
     stadiums = F.transform(F.slice("titles", 2, 1 << 30), _stadium_expr)
-    with_arrays = p.select(
+    step2 = step1.select(
         "page_id", "league", "game_date", "fetched_at",
         records.alias("recs"), stadiums.alias("stadiums"),
     )
@@ -117,7 +121,7 @@ def _page_records(p: DataFrame) -> DataFrame:
         ),
     )
     surplus = F.size("stadiums") > F.size("recs")
-    return with_arrays.select(
+    return step2.select(
         "page_id", "league", "game_date", "fetched_at",
         F.when(surplus, F.array().cast(RECORD_TYPE)).otherwise(paired).alias("records"),
         F.when(surplus, F.lit("stadium_surplus")).alias("error"),

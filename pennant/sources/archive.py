@@ -1,14 +1,20 @@
-"""The game archive: games partitioned by league and date, plus a ledger of archived days.
+"""The game archive: games partitioned by date, plus a ledger of archived days.
 
-The ledger is the archive's commit log.  Games of a day are written first
-(replacing that day's partition, which makes a retry harmless), and the day
-enters the ledger only afterwards, so a reader that trusts the ledger never
-sees a half-written day, and a failed date stays out of it and is retried.
+The ledger is the archive's commit log.  A run appends the games of the days
+it archives, tagged with its run id, and only then appends those days to the
+ledger with the same run id.  Readers take a day's games from the run the
+ledger names, so a run that stopped midway leaves nothing visible: its days
+stay out of the ledger, the next run archives them again, and the orphaned
+files of the stopped run are never read.  Nothing is overwritten or renamed,
+which keeps the commit cheap on object stores.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pennant.plans.boxscores import ARCHIVE_COLUMNS, archived_games, choose_archive_pages
@@ -16,6 +22,7 @@ from pennant.sources import sinks, storage
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("league", T.StringType()), T.StructField("game_date", T.DateType()),
+    T.StructField("run_id", T.StringType()),
 ])
 
 
@@ -27,13 +34,25 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_games(spark: SparkSession, root: str) -> DataFrame:
-    """Archived games of ledger days only."""
-    path = f"{root}/games"
+    """Archived games of committed days only."""
     ledger = read_ledger(spark, root)
+    path = f"{root}/games"
     if not storage.exists(spark, path):
-        return None
+        return spark.createDataFrame([], archived_games_schema())
     games = spark.read.parquet(path)
-    return games.join(ledger, ["league", "game_date"], "left_semi").select(*ARCHIVE_COLUMNS)
+    return games.join(ledger, ["league", "game_date", "run_id"], "left_semi").select(*ARCHIVE_COLUMNS)
+
+
+def archived_games_schema() -> T.StructType:
+    return T.StructType([
+        T.StructField("league", T.StringType()), T.StructField("game_date", T.DateType()),
+        T.StructField("pos", T.IntegerType()), T.StructField("stadium", T.StringType()),
+        T.StructField("team1", T.StringType()), T.StructField("score1", T.IntegerType()),
+        T.StructField("team2", T.StringType()), T.StructField("score2", T.IntegerType()),
+        T.StructField("pitcher1", T.StringType()), T.StructField("pitcher2", T.StringType()),
+        T.StructField("rainout", T.BooleanType()), T.StructField("repaired", T.BooleanType()),
+        T.StructField("page_id", T.LongType()),
+    ])
 
 
 def update_archive(spark: SparkSession, page_recs: DataFrame, root: str) -> DataFrame:
@@ -42,11 +61,14 @@ def update_archive(spark: SparkSession, page_recs: DataFrame, root: str) -> Data
     The chosen pages are checkpointed once so that the games written, the
     ledger entries and the returned rows all come from the same evaluation.
     """
+    run_id = uuid.uuid4().hex
     chosen = choose_archive_pages(page_recs, read_ledger(spark, root)).checkpoint()
     games = archived_games(chosen)
     if not games.isEmpty():
-        sinks.overwrite_partitions(games, f"{root}/games", ("league", "game_date"))
-    new_ledger = chosen.select("league", "game_date")
-    if not new_ledger.isEmpty():
-        sinks.append(new_ledger, f"{root}/ledger")
-    return games
+        # One file per day and run, whatever the number of tasks upstream.
+        tagged = games.withColumn("run_id", F.lit(run_id)).repartition("game_date")
+        sinks.append(tagged, f"{root}/games", ("game_date",))
+    days = chosen.select("league", "game_date", F.lit(run_id).alias("run_id"))
+    if not days.isEmpty():
+        sinks.append(days, f"{root}/ledger")
+    return games.select(*ARCHIVE_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pennant import jobs
 from pennant.plans import profiles
-from pennant.sources import profile_store, rank_store
+from pennant.sources import archive, profile_store, rank_store
 from pennant.sources.tables import read_table
 
 
@@ -44,8 +44,9 @@ def test_archive_rerun_changes_nothing(spark, data_root):
     n_games = first.count()
     second = jobs.game_archive_update(spark, d, root)
     assert second.count() == 0
-    stored = spark.read.parquet(f"{root}/games")
+    stored = archive.read_games(spark, root)
     assert stored.count() == n_games
+    assert stored.exceptAll(first).count() == 0
     games, ledger = jobs._archive_in_memory(spark, d)
     assert spark.read.parquet(f"{root}/ledger").count() == ledger.count()
 
