@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _SCOREBOARD = r"^[^?#]*/([^/?#]+)/today/?(?:[?#].*)?$"
 _BOXSCORE = r"^[^?#]*/([^/?#]+)/boxscore/?(?:\?.*)?$"
 _STANDINGS = r"^[^?#]*/([^/?#]+)/standings/?(?:[?#].*)?$"
-_DATE_PARAM = r"[?&]date=([^&#]*)"
+_DATE_PARAM = r"[?&]date=([^&]*)"
 
 
 def _league(pattern: str) -> Column:
