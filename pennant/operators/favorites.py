@@ -40,7 +40,12 @@ def command_summary(commands: DataFrame, item_cols: Sequence[str]) -> DataFrame:
     the lowest add at all when nothing was removed).
     """
     keys = ["user_id", *item_cols]
-    effective = commands.where(F.col("op").isin(ADD, REMOVE)).select(*keys, "seq", "op")
+    # Keys are never null for an effective command; saying so up front lets
+    # both uses of the per-key statistics share one shuffle.
+    not_null = F.col("seq").isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    effective = commands.where(F.col("op").isin(ADD, REMOVE) & not_null).select(*keys, "seq", "op")
     is_add = F.col("op") == ADD
     stats = effective.groupBy(*keys).agg(
         F.max(F.when(~is_add, F.col("seq"))).alias("last_remove"),
