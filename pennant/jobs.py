@@ -121,6 +121,10 @@ def player_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.player_lookup(_t(spark, data_dir, "players"))
 
 
+def team_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return teams.team_roster(_t(spark, data_dir, "players"))
+
+
 def player_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.player_card(_t(spark, data_dir, "players"), _t(spark, data_dir, "teams"))
 

@@ -70,3 +70,23 @@ def player_card(players: DataFrame, teams: DataFrame) -> DataFrame:
         "draft", "debut_year", "image_url", "league", "team_fullname", "team_en",
         "location", "winning_year",
     )
+
+
+def team_lookup(teams: DataFrame, team: str) -> DataFrame:
+    """Full name, founding year, city and title count of one team (empty if unknown)."""
+    return teams.where(F.col("team") == team).select(
+        "team", "league", "team_fullname", "start_year", "location", "winning_year"
+    )
+
+
+def team_roster(players: DataFrame) -> DataFrame:
+    """Every team's roster with each player's place in it.
+
+    Players are listed by jersey number (numerically, then as text, so '0'
+    and '00' stay apart); the window is keyed by team, one roster per task.
+    """
+    number_value = F.col("number").try_cast("int")
+    order = Window.partitionBy("team").orderBy(number_value.asc_nulls_last(), F.col("number"))
+    return player_lookup(players).select(
+        "team", F.row_number().over(order).alias("roster_pos"), "number", "name", "position"
+    )

@@ -23,6 +23,7 @@ QUERIES = {
     "team_page": jobs.team_page,
     "player_lookup": jobs.player_lookup,
     "player_card": jobs.player_card,
+    "team_roster": jobs.team_roster,
     "validate_signups": jobs.validate_signups,
     "credential_digest": jobs.credential_digest,
     "register_accounts": jobs.register_accounts,
