@@ -246,8 +246,8 @@ def scoreboard_latest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the latest state of every scoreboard game as a table and return it."""
     out = out_dir or run_dir(spark, "scoreboard_latest")
     latest = scoreboard.scoreboard_latest(_t(spark, data_dir, "fetched_pages"))
-    latest.write.mode("overwrite").parquet(f"{out}/latest")
-    return spark.read.parquet(f"{out}/latest")
+    sinks.publish_table(spark, latest, f"{out}/latest")
+    return sinks.read_published(spark, f"{out}/latest")
 
 
 def game_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,8 +269,8 @@ def standings_latest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or run_dir(spark, "standings_latest")
     pages = _t(spark, data_dir, "fetched_pages")
     latest = rankings.standings_latest(rankings.standings_rows(rankings.standings_cells(pages)))
-    latest.write.mode("overwrite").parquet(f"{out}/standings")
-    return spark.read.parquet(f"{out}/standings")
+    sinks.publish_table(spark, latest, f"{out}/standings")
+    return sinks.read_published(spark, f"{out}/standings")
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:

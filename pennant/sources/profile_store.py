@@ -1,18 +1,22 @@
-"""A stored table of profiles that is refreshed incrementally.
+"""A stored table of profiles that is refreshed incrementally, append-only.
 
-Profiles are stored partitioned by league, each row tagged with a fingerprint
-of the league's bounds.  A refresh
+Rows are stored partitioned by league, each tagged with the fingerprint of its
+league's bounds and the id of the run that wrote it.  Every run ends by
+writing its commit: the fingerprint of every league it saw, under a run name
+that sorts after all earlier ones.  Readers take, per league, the fingerprint
+of the newest commit and only rows of committed runs with that fingerprint,
+written since the run that stored the league under it.
+So a refresh
 
-* stores the profiles of entities not stored yet, when the league's bounds
-  are unchanged (an append);
-* replaces a league's whole partition when its bounds moved, because every
-  scaled value of the league changes with them (a dynamic partition
-  overwrite, so other leagues are untouched);
-* stores nothing when nothing is new, so a rerun is a no-op.
+* appends the profiles of entities not stored yet when a league's bounds are
+  unchanged;
+* appends all of a league's rows under the new fingerprint when its bounds
+  moved (every scaled value changes with them); the old rows stop being
+  visible the moment the run commits, so they are never seen beside new ones;
+* appends nothing when nothing is new, so a rerun stores nothing.
 
-The rows to write are checkpointed before writing, which cuts their lineage
-to the stored table they were compared with; the store can then be written
-in place.
+A run that stops before its commit leaves only rows that no reader sees.
+Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -21,14 +25,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pennant.sources import sinks, storage
 
 FINGERPRINT = "bounds_fp"
+RUN = "run"
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("league", T.StringType()), T.StructField(FINGERPRINT, T.StringType()),
+    T.StructField("since_run", T.StringType()),
+])
+
+
+def _committed_runs(spark: SparkSession, path: str) -> list[str]:
+    return storage.committed_versions(spark, f"{path}/commits", prefix=RUN)
+
+
+def _current(spark: SparkSession, path: str, runs: list[str]) -> DataFrame:
+    return spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits/{runs[-1]}/fingerprints")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if storage.exists(spark, path) else None
+    """Visible rows: committed runs since each league's current bounds were stored."""
+    runs = _committed_runs(spark, path)
+    if not runs or not storage.exists(spark, f"{path}/rows"):
+        return None
+    rows = spark.read.parquet(f"{path}/rows").where(F.col("run_id").isin(*runs))
+    # One row per league: the current fingerprints are a dimension-sized table.
+    current = F.broadcast(_current(spark, path, runs))
+    return (
+        rows.join(current, ["league", FINGERPRINT])
+        .where(F.col("run_id") >= F.col("since_run"))
+        .drop("run_id", "since_run")
+    )
 
 
 def refresh_store(
@@ -37,26 +66,41 @@ def refresh_store(
 ) -> dict[str, int]:
     """Bring the store at ``path`` up to date with ``profiles``.
 
-    ``fingerprints`` has one row per league (``league, bounds_fp``), so the
-    broadcast is as small as the league dimension.  Returns the number of
-    rows replaced and appended.
+    ``fingerprints`` has one row per league (``league, bounds_fp``).  Returns
+    the number of rows stored for leagues whose bounds moved and for new
+    entities of unchanged leagues.
     """
+    run = storage.new_version(RUN)
+    fingerprints = fingerprints.checkpoint()
     tagged = profiles.join(F.broadcast(fingerprints), "league")
     stored = read_store(spark, path)
     if stored is None:
-        replace, add = tagged, None
+        moved, added = tagged, None
     else:
-        stored_fp = stored.select("league", FINGERPRINT).distinct()
-        moved = fingerprints.join(stored_fp, ["league", FINGERPRINT], "left_anti").select("league")
-        replace = tagged.join(F.broadcast(moved), "league", "left_semi")
-        keep = tagged.join(F.broadcast(moved), "league", "left_anti")
-        add = keep.join(stored.select(*entity_keys).distinct(), list(entity_keys), "left_anti")
-    # Both sets are materialised before either write touches the store.
-    replace = replace.checkpoint()
-    add = add.checkpoint() if add is not None else None
-    counts = {"replaced": replace.count(), "appended": add.count() if add is not None else 0}
+        current = stored.select("league", FINGERPRINT).distinct()
+        moved_leagues = fingerprints.join(current, ["league", FINGERPRINT], "left_anti").select("league")
+        moved = tagged.join(F.broadcast(moved_leagues), "league", "left_semi")
+        kept = tagged.join(F.broadcast(moved_leagues), "league", "left_anti")
+        added = kept.join(stored.select(*entity_keys).distinct(), list(entity_keys), "left_anti")
+    # Both sets are materialised before anything is appended to the store.
+    moved = moved.withColumn("run_id", F.lit(run)).checkpoint()
+    added = added.withColumn("run_id", F.lit(run)).checkpoint() if added is not None else None
+    counts = {"replaced": moved.count(), "appended": added.count() if added is not None else 0}
     if counts["replaced"]:
-        sinks.overwrite_partitions(replace, path, ("league",))
+        sinks.append(moved, f"{path}/rows", ("league",))
     if counts["appended"]:
-        sinks.append(add, path, ("league",))
+        sinks.append(added, f"{path}/rows", ("league",))
+    runs = _committed_runs(spark, path)
+    if counts["replaced"] or counts["appended"] or not runs:
+        since = F.lit(run)
+        commit_rows = fingerprints.select("league", FINGERPRINT, since.alias("since_run"))
+        if runs:
+            # Leagues whose bounds did not move keep the run that stored them.
+            previous = _current(spark, path, runs).withColumnRenamed("since_run", "previous")
+            commit_rows = fingerprints.join(previous, ["league", FINGERPRINT], "left").select(
+                "league", FINGERPRINT, F.coalesce("previous", since).alias("since_run")
+            )
+        commit_dir = f"{path}/commits/{run}"
+        sinks.write_new(commit_rows, f"{commit_dir}/fingerprints")
+        storage.commit(spark, commit_dir)
     return counts

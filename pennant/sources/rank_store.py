@@ -1,32 +1,28 @@
 """Rank outputs published as whole versions.
 
-Every refresh writes all outputs into a new version folder and then switches
-a small ``CURRENT`` pointer file to it with an atomic rename.  Readers follow
-the pointer, so they see either the previous run's outputs or this run's,
-never a mix, and no output keeps rows from an earlier run.
+Every refresh writes all outputs into a new version folder and then commits
+it with a marker file.  Readers take the newest committed version, so they
+see either the previous run's outputs or this run's, never a mix, and no
+output keeps rows from an earlier run.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.sources import sinks, storage
 
-POINTER = "CURRENT"
-
 
 def publish(spark: SparkSession, root: str, outputs: dict[str, DataFrame]) -> str:
-    version = f"v-{uuid.uuid4().hex}"
+    version = storage.new_version()
     for name, df in outputs.items():
         sinks.write_new(df, f"{root}/{version}/{name}")
-    storage.write_text(spark, f"{root}/{POINTER}", version)
+    storage.commit(spark, f"{root}/{version}")
     return version
 
 
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
-    version = storage.read_text(spark, f"{root}/{POINTER}")
+    version = storage.latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no rank outputs published under {root}")
-    return spark.read.parquet(f"{root}/{version.strip()}/{name}")
+    return spark.read.parquet(f"{root}/{version}/{name}")

@@ -1,8 +1,10 @@
 """Writers for snapshots and result tables.
 
-Snapshots are written to a folder that must not exist yet, so a job can never
-overwrite the table it is reading; a retried task rewrites only its own
-attempt's files, and the folder appears complete or not at all (``_SUCCESS``).
+Nothing here overwrites or deletes: snapshots go to a folder that must not
+exist yet (so a job can never overwrite the table it is reading), logs are
+appended, and tables that are replaced as a whole are published as new
+committed versions.  Spark's commit protocol makes each write appear complete
+or not at all, whatever tasks are retried.
 """
 
 from __future__ import annotations
@@ -17,22 +19,32 @@ def write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> N
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace only the partitions present in ``df``; others stay as they are.
-
-    Rewriting a partition is idempotent, so a run stopped midway can simply be
-    run again.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def publish_table(spark, df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new committed version under ``root``; return its path.
+
+    A rerun writes a new version beside the old one; readers of
+    :func:`read_published` always get the newest complete one.
+    """
+    from pennant.sources import storage
+
+    version = storage.new_version()
+    path = f"{root}/{version}"
+    write_new(df, f"{path}/data")
+    storage.commit(spark, path)
+    return f"{path}/data"
+
+
+def read_published(spark, root: str) -> DataFrame:
+    from pennant.sources import storage
+
+    version = storage.latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    return spark.read.parquet(f"{root}/{version}/data")

@@ -13,6 +13,7 @@ works on local disk, HDFS and object stores.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,33 +53,45 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file atomically: to a side name, then rename."""
+    """Create a small file; fails if it exists, so nothing is ever replaced."""
     fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
+def list_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the entries directly under ``root`` (empty if it does not exist)."""
+    fs, p = _fs(spark, root)
     if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
+
+
+# --- versions: folders that become visible through a commit marker ---------
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def new_version(prefix: str = "v") -> str:
+    """A fresh version name that sorts after every earlier one of the same prefix."""
+    return f"{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit(spark: SparkSession, version_dir: str) -> None:
+    write_text(spark, f"{version_dir}/{COMMIT_MARKER}", "")
+
+
+def committed_versions(spark: SparkSession, root: str, prefix: str = "v") -> list[str]:
+    """Committed version names under ``root``, oldest first."""
+    return [
+        n for n in list_names(spark, root)
+        if n.startswith(f"{prefix}-") and exists(spark, f"{root}/{n}/{COMMIT_MARKER}")
+    ]
+
+
+def latest_version(spark: SparkSession, root: str, prefix: str = "v") -> str | None:
+    names = committed_versions(spark, root, prefix)
+    return names[-1] if names else None

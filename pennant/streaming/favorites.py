@@ -13,9 +13,10 @@ are dropped.  Merging is a max and a set union, so a redelivered command
 changes nothing.
 
 Every micro-batch writes the merged summary and the full account snapshot
-under its batch id.  A retried batch rewrites the same folders from the
-previous batch's summary, so it is harmless, and the checkpoint lets a
-restarted query continue without losing or repeating a command.
+into a new folder named after its batch id and commits it with a marker.  A
+retried batch starts again from the previous batch's summary, so it is
+harmless, and the checkpoint lets a restarted query continue without losing
+or repeating a command.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -84,22 +85,33 @@ def snapshot_from_summary(accounts: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def _batch_path(root: str, kind: str, batch_id: int) -> str:
-    return f"{root}/{kind}/batch={batch_id}"
+def _batch_prefix(batch_id: int) -> str:
+    return f"b{batch_id:012d}"
+
+
+def _committed_batches(spark: SparkSession, root: str) -> list[str]:
+    return [n for n in storage.list_names(spark, root)
+            if n.startswith("b") and storage.exists(spark, f"{root}/{n}/{storage.COMMIT_MARKER}")]
 
 
 def process_batch(spark: SparkSession, accounts: DataFrame, root: str, commands: DataFrame,
                   batch_id: int) -> None:
-    prev_path = _batch_path(root, "summary", batch_id - 1)
-    if batch_id > 0 and storage.exists(spark, prev_path):
-        previous = spark.read.schema(SUMMARY_SCHEMA).parquet(prev_path)
+    """Merge one micro-batch into the summary and write the full snapshot.
+
+    Each attempt writes a new folder named after its batch id and commits it
+    with a marker; the base summary is the newest committed attempt of an
+    earlier batch, so a retried batch starts from the same base.
+    """
+    earlier = [n for n in _committed_batches(spark, root) if n < _batch_prefix(batch_id)]
+    if earlier:
+        previous = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{root}/{earlier[-1]}/summary")
     else:
         previous = spark.createDataFrame([], SUMMARY_SCHEMA)
     summary = merge_summaries(previous, batch_summary(commands)).checkpoint()
-    summary.write.mode("overwrite").parquet(_batch_path(root, "summary", batch_id))
-    snapshot = snapshot_from_summary(accounts, summary)
-    snapshot.write.mode("overwrite").parquet(_batch_path(root, "snapshot", batch_id))
-    storage.write_text(spark, f"{root}/CURRENT", str(batch_id))
+    attempt = f"{root}/{storage.new_version(_batch_prefix(batch_id))}"
+    summary.write.parquet(f"{attempt}/summary")
+    snapshot_from_summary(accounts, summary).write.parquet(f"{attempt}/snapshot")
+    storage.commit(spark, attempt)
 
 
 def start_favorites_stream(
@@ -122,7 +134,8 @@ def start_favorites_stream(
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    current = storage.read_text(spark, f"{root}/CURRENT")
-    if current is None:
+    """The snapshot of the newest committed micro-batch."""
+    batches = _committed_batches(spark, root)
+    if not batches:
         raise FileNotFoundError(f"no snapshot written under {root}")
-    return spark.read.parquet(_batch_path(root, "snapshot", int(current.strip())))
+    return spark.read.parquet(f"{root}/{batches[-1]}/snapshot")

@@ -8,9 +8,9 @@ time window aligned to local midnight (UTC+9), which lets the watermark evict
 finished days from the state store.  Pages may arrive up to three days after
 they were fetched; the watermark allows four, so none of them is dropped.
 
-Each micro-batch's updated games are merged into a table partitioned by
-game date.  Only the touched dates are rewritten, and the merge keeps the
-newer state per game, so replaying a batch after a failure is harmless.
+Each micro-batch's updated games are appended to a table partitioned by game
+date, and readers keep the newest state per game, so replaying a batch after a
+failure is harmless and nothing is ever rewritten.
 Progress and state live in the checkpoint, so a restarted query neither
 loses nor repeats a page.
 """
@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pennant.functions.columns import local_game_date
 from pennant.plans.scoreboard import LATEST_COLUMNS, cards_to_rows, good_cards
-from pennant.sources import sinks, storage
 from pennant.sources.tables import SCHEMAS
 
 LATENESS = "4 days"
@@ -46,22 +45,17 @@ def latest_state_stream(pages: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, table: str) -> None:
-    """Merge updated game states into the table, rewriting only touched dates."""
-    updates = updates.select(*LATEST_COLUMNS)
-    if storage.exists(spark, table):
-        current = spark.read.parquet(table).select(*LATEST_COLUMNS)
-        touched = updates.select("game_date").distinct()
-        base = current.join(F.broadcast(touched), "game_date", "left_semi")
-        both = base.unionByName(updates)
-    else:
-        both = updates
-    newest = F.max_by(F.struct(*_PAYLOAD), F.struct("fetched_at", "page_id")).alias("s")
-    merged = both.groupBy("league", "game_date", "pos").agg(newest).select(
-        "league", "game_date", "pos", *[F.col(f"s.{c}").alias(c) for c in _PAYLOAD]
-    ).checkpoint()
-    if not merged.isEmpty():
-        sinks.overwrite_partitions(merged, table, ("game_date",))
+def append_updates(updates: DataFrame, table: str, batch_id: int) -> None:
+    """Append one micro-batch's updated game states, partitioned by game date.
+
+    The table is a log of updates; :func:`read_latest` keeps the newest state
+    per game.  A batch replayed after a failure appends the same rows again,
+    which changes nothing a reader sees.
+    """
+    (
+        updates.select(*LATEST_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+        .write.mode("append").partitionBy("game_date").parquet(table)
+    )
 
 
 def start_scoreboard_stream(
@@ -77,7 +71,7 @@ def start_scoreboard_stream(
     writer = (
         latest_state_stream(pages).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _batch_id: merge_latest(spark, df, table))
+        .foreachBatch(lambda df, batch_id: append_updates(df, table, batch_id))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"
@@ -86,4 +80,9 @@ def start_scoreboard_stream(
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*LATEST_COLUMNS)
+    """Newest state per game over all appended updates."""
+    updates = spark.read.parquet(table)
+    newest = F.max_by(F.struct(*_PAYLOAD), F.struct("fetched_at", "page_id")).alias("s")
+    return updates.groupBy("league", "game_date", "pos").agg(newest).select(
+        "league", "game_date", "pos", *[F.col(f"s.{c}").alias(c) for c in _PAYLOAD]
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pennant import jobs
 from pennant.plans import profiles
-from pennant.sources import archive, profile_store, rank_store
+from pennant.sources import archive, profile_store, rank_store, storage
 from pennant.sources.tables import read_table
 
 
@@ -26,15 +26,26 @@ def test_profile_store_refresh(spark, data_root):
             profiles.bounds_fingerprint(profiles.team_bounds(data)), ("league", "team", "season"), path,
         )
 
-    first = refresh(ts.where("season < 2025"))
+    def assert_store_equals(data):
+        stored = profile_store.read_store(spark, path).drop("bounds_fp")
+        expected = profiles.team_profile(data)
+        assert stored.count() == expected.count()
+        assert stored.select(*expected.columns).exceptAll(expected).count() == 0
+
+    early = ts.where("season < 2025")
+    first = refresh(early)
     assert first["appended"] == 0 and first["replaced"] > 0
-    assert refresh(ts.where("season < 2025")) == {"replaced": 0, "appended": 0}
+    assert refresh(early) == {"replaced": 0, "appended": 0}
+    assert_store_equals(early)
     refresh(ts)  # a new season moves the bounds of every league
-    stored = spark.read.parquet(path).drop("bounds_fp")
-    expected = profiles.team_profile(ts)
-    assert stored.count() == expected.count()
-    assert stored.select(*expected.columns).exceptAll(expected).count() == 0
+    assert_store_equals(ts)
     assert refresh(ts) == {"replaced": 0, "appended": 0}
+    refresh(early)  # bounds move back to ones stored before: no row twice
+    stored = profile_store.read_store(spark, path).drop("bounds_fp")
+    keys = ["league", "team", "season", "metric"]
+    assert stored.count() == stored.select(*keys).distinct().count()
+    expected = profiles.team_profile(early)
+    assert expected.exceptAll(stored.select(*expected.columns)).count() == 0
 
 
 def test_archive_rerun_changes_nothing(spark, data_root):
@@ -55,10 +66,10 @@ def test_rank_refresh_publishes_whole_versions(spark, data_root):
     d = f"{data_root}/odd"
     root = _fresh(spark)
     jobs.rank_refresh(spark, d, root)
-    v1 = open(os.path.join(root, "CURRENT")).read().strip()
+    v1 = storage.latest_version(spark, root)
     jobs.rank_refresh(spark, d, root)
-    v2 = open(os.path.join(root, "CURRENT")).read().strip()
-    assert v1 != v2
+    v2 = storage.latest_version(spark, root)
+    assert v1 < v2
     shift = rank_store.read_output(spark, root, "rank_shift")
     expected = jobs.rank_shift(spark, d)
     assert shift.exceptAll(expected.select(*shift.columns)).count() == 0
