@@ -337,9 +337,15 @@ def _archive_in_memory(spark: SparkSession, data_dir: str):
     return boxscores.archive_plan(recs)
 
 
+def _archived_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per league day the archive would hold, with its chosen page's games."""
+    return boxscores.choose_archive_pages(
+        boxscores.page_records(_t(spark, data_dir, "fetched_pages"))
+    )
+
+
 def match_day_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    games, ledger = _archive_in_memory(spark, data_dir)
-    return boxscores.game_outcomes(games, ledger)
+    return boxscores.game_outcomes(_archived_days(spark, data_dir))
 
 
 def games_on_date(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01", step: int = -1
@@ -349,8 +355,7 @@ def games_on_date(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01",
 
 
 def games_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    games, ledger = _archive_in_memory(spark, data_dir)
-    return boxscores.games_per_day(games, ledger)
+    return boxscores.games_per_day(_archived_days(spark, data_dir))
 
 
 # The regular season: opening day to the last scheduled day.
@@ -359,7 +364,7 @@ SEASON_LAST_DAY = "2026-10-03"
 
 
 def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, ledger = _archive_in_memory(spark, data_dir)
+    ledger = _archived_days(spark, data_dir).select("league", "game_date")
     return boxscores.missing_dates(
         _t(spark, data_dir, "teams"), ledger, SEASON_FIRST_DAY, SEASON_LAST_DAY
     )

@@ -255,21 +255,25 @@ def choose_archive_pages(page_recs: DataFrame, ledger: DataFrame | None = None)
     )
 
 
-def archived_games(chosen: DataFrame) -> DataFrame:
-    """Games of the chosen pages with pitchers aligned to team 1 and team 2."""
-    g = chosen.select("league", "game_date", F.col("c.page_id").alias("page_id"),
-                      F.explode("c.games").alias("g")).select("league", "game_date", "page_id", "g.*")
+def _aligned(g: DataFrame) -> list:
     decided = (
         (~F.col("rainout")) & (F.col("score1") != F.col("score2"))
         & F.col("winner").isNotNull() & F.col("loser").isNotNull()
     )
     first_won = F.col("score1") > F.col("score2")
-    return g.select(
-        "league", "game_date", "pos", "stadium", "team1", "score1", "team2", "score2",
+    return [
+        "pos", "stadium", "team1", "score1", "team2", "score2",
         F.when(decided, F.when(first_won, F.col("winner")).otherwise(F.col("loser"))).alias("pitcher1"),
         F.when(decided, F.when(first_won, F.col("loser")).otherwise(F.col("winner"))).alias("pitcher2"),
-        "rainout", "repaired", "page_id",
-    )
+        "rainout", "repaired",
+    ]
+
+
+def archived_games(chosen: DataFrame) -> DataFrame:
+    """Games of the chosen pages with pitchers aligned to team 1 and team 2."""
+    g = chosen.select("league", "game_date", F.col("c.page_id").alias("page_id"),
+                      F.explode("c.games").alias("g")).select("league", "game_date", "page_id", "g.*")
+    return g.select("league", "game_date", *_aligned(g), "page_id")
 
 
 def archive_plan(page_recs: DataFrame, ledger: DataFrame | None = None
@@ -279,30 +283,31 @@ def archive_plan(page_recs: DataFrame, ledger: DataFrame | None = None
     return archived_games(chosen), chosen.select("league", "game_date")
 
 
-def game_outcomes(games: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every archived day with its games, outcome labels and the day's game count."""
+def game_outcomes(chosen: DataFrame) -> DataFrame:
+    """Every archived day with its games, outcome labels and the day's game count.
+
+    Works on one row per archived day (its chosen page and games), so the
+    count is the size of the day's list and no join is needed; a day without
+    games gives one row of nulls with a count of 0.
+    """
+    days = chosen.select(
+        "league", "game_date", F.size("c.games").cast("long").alias("games_that_day"),
+        F.explode_outer("c.games").alias("g"),
+    ).select("league", "game_date", "games_that_day", "g.*")
     outcome = (
         F.when(F.col("rainout"), F.lit("rainout"))
         .when(F.col("score1") == F.col("score2"), F.lit("draw"))
         .when(F.col("score1") > F.col("score2"), F.lit("team1_win"))
         .when(F.col("score1") < F.col("score2"), F.lit("team2_win"))
     )
-    counts = games.groupBy("league", "game_date").agg(F.count(F.lit(1)).alias("games_that_day"))
-    day = ledger.join(counts, ["league", "game_date"], "left").select(
-        "league", "game_date", F.coalesce("games_that_day", F.lit(0).cast("long")).alias("games_that_day")
-    )
     cols = ("pos", "stadium", "team1", "score1", "team2", "score2", "pitcher1", "pitcher2")
-    listed = games.select("league", "game_date", *cols, outcome.alias("outcome"))
-    return day.join(listed, ["league", "game_date"], "left").select(
-        "league", "game_date", *cols, "outcome", "games_that_day"
-    )
+    return days.select("league", "game_date", *_aligned(days), outcome.alias("outcome"),
+                       "games_that_day").select("league", "game_date", *cols, "outcome", "games_that_day")
 
 
-def games_per_day(games: DataFrame, ledger: DataFrame) -> DataFrame:
-    counts = games.groupBy("league", "game_date").agg(F.count(F.lit(1)).alias("games"))
-    return ledger.join(counts, ["league", "game_date"], "left").select(
-        "league", "game_date", F.coalesce("games", F.lit(0).cast("long")).alias("games")
-    )
+def games_per_day(chosen: DataFrame) -> DataFrame:
+    """Archived games per league day, rainouts included; 0 for a day without games."""
+    return chosen.select("league", "game_date", F.size("c.games").cast("long").alias("games"))
 
 
 def games_on_date(games: DataFrame, as_of: str, step: int = 0, anchor: str | None = None

@@ -204,11 +204,13 @@ def test_boxscore_surplus_and_failed_dates(spark):
     ])
     recs = boxscores.boxscore_records(pages)
     assert {r.page_id: r.error for r in recs.collect()} == {1: "stadium_surplus", 2: "http_status"}
-    games, ledger = boxscores.archive_plan(boxscores.page_records(pages))
-    assert games.count() == 0
-    assert [r.game_date for r in ledger.collect()] == [dt.date(2026, 6, 30)]
-    per_day = boxscores.games_per_day(games, ledger).collect()
+    chosen = boxscores.choose_archive_pages(boxscores.page_records(pages))
+    assert boxscores.archived_games(chosen).count() == 0
+    assert [r.game_date for r in chosen.collect()] == [dt.date(2026, 6, 30)]
+    per_day = boxscores.games_per_day(chosen).collect()
     assert [(r.game_date, r.games) for r in per_day] == [(dt.date(2026, 6, 30), 0)]
+    (board,) = boxscores.game_outcomes(chosen).collect()
+    assert board.pos is None and board.outcome is None and board.games_that_day == 0
 
 
 @pytest.mark.parametrize("text,expected", [("2026-06-05", dt.date(2026, 6, 5)), ("2026-02-30", None)])
