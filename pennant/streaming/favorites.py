@@ -9,7 +9,9 @@ that makes the final list independent of arrival order:
 
 An item is in the list exactly when ``adds`` is not empty, at the place of
 its smallest add; adds at or below ``last_remove`` can never matter again and
-are dropped.  Merging is a max and a set union, so a redelivered command
+are dropped.  When commands are known to arrive at most ``seq_lateness``
+below the greatest seq seen, adds below that horizon are reduced to their
+minimum, which bounds the state by the lateness window.  Merging is a max and a set union, so a redelivered command
 changes nothing.
 
 Every micro-batch writes the merged summary and the full account snapshot
@@ -32,6 +34,7 @@ from pennant.sources import storage
 from pennant.sources.tables import SCHEMAS
 
 KEYS = ("user_id", "team", "number")
+SEEN_SCHEMA = T.StructType([T.StructField("max_seq", T.LongType())])
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("team", T.StringType()),
     T.StructField("number", T.StringType()), T.StructField("last_remove", T.LongType()),
@@ -49,17 +52,25 @@ def batch_summary(commands: DataFrame) -> DataFrame:
     )
 
 
-def merge_summaries(previous: DataFrame, update: DataFrame) -> DataFrame:
+def merge_summaries(previous: DataFrame, update: DataFrame, horizon=None) -> DataFrame:
+    """Merge two summaries; idempotent, so redelivered commands change nothing.
+
+    ``horizon`` (a Column or None) is a seq below which no command can still
+    arrive.  Adds at or below it can only matter through their minimum: a later
+    removal would come above the horizon and drop them all.  Keeping just that
+    minimum bounds the state by the adds of the lateness window.
+    """
     both = previous.unionByName(update)
     merged = both.groupBy(*KEYS).agg(
         F.max("last_remove").alias("last_remove"),
         F.array_distinct(F.flatten(F.collect_list("adds"))).alias("adds"),
     )
     lr = F.col("last_remove")
-    return merged.select(
-        *KEYS, "last_remove",
-        F.filter("adds", lambda a: lr.isNull() | (a > lr)).alias("adds"),
-    )
+    live = F.filter("adds", lambda a: lr.isNull() | (a > lr))
+    if horizon is not None:
+        settled = F.array_min(F.filter(live, lambda a: a <= horizon))
+        live = F.filter(live, lambda a: (a > horizon) | (a == settled))
+    return merged.select(*KEYS, "last_remove", live.alias("adds"))
 
 
 def as_command_summary(summary: DataFrame, item_cols: list[str]) -> DataFrame:
@@ -95,28 +106,41 @@ def _committed_batches(spark: SparkSession, root: str) -> list[str]:
 
 
 def process_batch(spark: SparkSession, accounts: DataFrame, root: str, commands: DataFrame,
-                  batch_id: int) -> None:
+                  batch_id: int, seq_lateness: int | None = None) -> None:
     """Merge one micro-batch into the summary and write the full snapshot.
 
     Each attempt writes a new folder named after its batch id and commits it
     with a marker; the base summary is the newest committed attempt of an
-    earlier batch, so a retried batch starts from the same base.
+    earlier batch, so a retried batch starts from the same base.  With
+    ``seq_lateness`` (no command arrives more than that many seq units below
+    the greatest seq seen before it) the summary is compacted.
     """
     earlier = [n for n in _committed_batches(spark, root) if n < _batch_prefix(batch_id)]
     if earlier:
-        previous = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{root}/{earlier[-1]}/summary")
+        base = f"{root}/{earlier[-1]}"
+        previous = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{base}/summary")
+        seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{base}/seen")
     else:
         previous = spark.createDataFrame([], SUMMARY_SCHEMA)
-    summary = merge_summaries(previous, batch_summary(commands)).checkpoint()
+        seen = spark.createDataFrame([], SEEN_SCHEMA)
+    # One row: the greatest seq seen so far, including this batch.
+    seen = seen.unionByName(commands.select(F.col("seq").alias("max_seq"))).agg(
+        F.max("max_seq").alias("max_seq")
+    ).checkpoint()
+    horizon = None
+    if seq_lateness is not None:
+        horizon = F.lit(seen.first().max_seq) - F.lit(seq_lateness)
+    summary = merge_summaries(previous, batch_summary(commands), horizon).checkpoint()
     attempt = f"{root}/{storage.new_version(_batch_prefix(batch_id))}"
     summary.write.parquet(f"{attempt}/summary")
+    seen.write.parquet(f"{attempt}/seen")
     snapshot_from_summary(accounts, summary).write.parquet(f"{attempt}/snapshot")
     storage.commit(spark, attempt)
 
 
 def start_favorites_stream(
     spark: SparkSession, accounts: DataFrame, source: str, root: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = 1, available_now: bool = True, seq_lateness: int | None = None,
 ) -> StreamingQuery:
     commands = (
         spark.readStream.schema(SCHEMAS["fav_commands"])
@@ -125,7 +149,9 @@ def start_favorites_stream(
     )
     writer = (
         commands.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: process_batch(spark, accounts, root, df, batch_id))
+        .foreachBatch(
+            lambda df, batch_id: process_batch(spark, accounts, root, df, batch_id, seq_lateness)
+        )
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"

@@ -88,3 +88,23 @@ def test_lists_never_null(spark):
     (row,) = A.apply_all_favorites(acc, log).collect()
     assert row.my_team == [] and row.my_player == []
 
+
+
+def test_summary_compaction_within_lateness(spark):
+    """With commands arriving in seq order, compacting below the horizon loses nothing."""
+    from pyspark.sql import functions as F
+
+    rng = random.Random(5)
+    start, cmds = _random_case(rng, n=240)
+    acc, log = _frames(spark, start, cmds)
+    expected = {r.user_id: list(r.my_team) for r in A.apply_team_favorites(acc, log).collect()}
+    ordered = sorted(set(cmds))
+    summary = spark.createDataFrame([], S.SUMMARY_SCHEMA)
+    for part in (ordered[:80], ordered[80:160], ordered[160:]):
+        _, batch = _frames(spark, start, part + part[:5])  # with redeliveries
+        horizon = F.lit(max(seq for seq, *_ in part))
+        summary = S.merge_summaries(summary, S.batch_summary(batch), horizon).checkpoint()
+    got = apply_favorites(acc, None, "my_team", ["team"], summary=S.as_command_summary(summary, ["team"]))
+    assert {r.user_id: list(r.my_team) for r in got.collect()} == expected
+    longest = max(len(r.adds) for r in summary.collect())
+    assert longest <= 1
