@@ -88,3 +88,21 @@ def test_snapshot_writers_never_overwrite(spark, data_root):
         raised = True
     assert raised
     assert out.where(F.col("my_team").isNull()).count() == 0
+
+
+def test_archive_run_stopped_midway_can_be_rerun(spark, data_root):
+    from pennant.plans import boxscores
+    from pennant.sources import sinks
+
+    d = f"{data_root}/odd"
+    root = _fresh(spark)
+    recs = boxscores.page_records(read_table(spark, d, "fetched_pages"))
+    games, _ = boxscores.archive_plan(recs)
+    # A run that wrote its games but stopped before its ledger entries.
+    orphan = games.withColumn("run_id", F.lit("stopped-run"))
+    sinks.append(orphan, f"{root}/games", ("game_date",))
+    assert archive.read_games(spark, root).count() == 0
+    added = archive.update_archive(spark, recs, root)
+    stored = archive.read_games(spark, root)
+    assert stored.count() == added.count() == games.count()
+    assert stored.exceptAll(games).count() == 0
