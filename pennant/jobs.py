@@ -332,12 +332,13 @@ def game_archive_update(spark: SparkSession, data_dir: str, root: str | None = N
     return archive.update_archive(spark, recs, root)
 
 
-def _archive_in_memory(spark: SparkSession, data_dir: str):
+def archive_preview(spark: SparkSession, data_dir: str):
+    """Games and ledger days that a first archive run over all pages would store."""
     recs = boxscores.page_records(_t(spark, data_dir, "fetched_pages"))
     return boxscores.archive_plan(recs)
 
 
-def _archived_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per league day the archive would hold, with its chosen page's games."""
     return boxscores.choose_archive_pages(
         boxscores.page_records(_t(spark, data_dir, "fetched_pages"))
@@ -345,17 +346,17 @@ def _archived_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_day_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    return boxscores.game_outcomes(_archived_days(spark, data_dir))
+    return boxscores.game_outcomes(archived_days(spark, data_dir))
 
 
 def games_on_date(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01", step: int = -1
                   ) -> DataFrame:
-    games, _ = _archive_in_memory(spark, data_dir)
+    games, _ = archive_preview(spark, data_dir)
     return boxscores.games_on_date(games, as_of=as_of, step=step)
 
 
 def games_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return boxscores.games_per_day(_archived_days(spark, data_dir))
+    return boxscores.games_per_day(archived_days(spark, data_dir))
 
 
 # The regular season: opening day to the last scheduled day.
@@ -364,7 +365,7 @@ SEASON_LAST_DAY = "2026-10-03"
 
 
 def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = _archived_days(spark, data_dir).select("league", "game_date")
+    ledger = archived_days(spark, data_dir).select("league", "game_date")
     return boxscores.missing_dates(
         _t(spark, data_dir, "teams"), ledger, SEASON_FIRST_DAY, SEASON_LAST_DAY
     )

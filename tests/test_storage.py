@@ -58,7 +58,7 @@ def test_archive_rerun_changes_nothing(spark, data_root):
     stored = archive.read_games(spark, root)
     assert stored.count() == n_games
     assert stored.exceptAll(first).count() == 0
-    games, ledger = jobs._archive_in_memory(spark, d)
+    games, ledger = jobs.archive_preview(spark, d)
     assert spark.read.parquet(f"{root}/ledger").count() == ledger.count()
 
 
