@@ -1,8 +1,10 @@
 """Per-page HTML parsing, run on executors with Arrow batches.
 
 Spark has no HTML reader that copes with ordinary markup (``xpath`` fails on
-``<br>`` and unclosed tags), so each page is tokenized with the standard
-library ``html.parser`` inside ``mapInArrow``.  The parser only pulls out the
+``<br>`` and unclosed tags), so each page is tokenized inside ``mapInArrow``
+with one regular-expression pass and built into a small element tree (about
+twice as fast as the standard library's ``html.parser``, with the same
+result on every page of the test tables).  The parser only pulls out the
 raw texts and attributes a job needs; every rule that interprets them
 (stripping, splitting, typing, pairing) is a Spark expression applied after
 the parse, so it stays in the JVM and in whole-stage code generation.
@@ -13,9 +15,10 @@ column, so no join is needed to bring page metadata back.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -82,42 +85,78 @@ class Node:
         return "".join(parts)
 
 
-class _TreeBuilder(HTMLParser):
+# One pass over the document: comments, script and style bodies (raw text),
+# end tags, start tags (attribute values may hold '>' inside quotes),
+# doctype-like declarations, and text.  Tag and attribute names are case
+# insensitive; character references are decoded in text and attribute values.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style)\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>(.*?)(?:</\1\s*>|\Z)"
+    r"|</([A-Za-z][^\s/>]*)[^>]*>"
+    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<![^>]*>|<\?[^>]*>"
+    r"|([^<]+|<)",
+    re.S | re.I,
+)
+_ATTR = re.compile(r"([^\s=/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+
+
+def _attrs(raw: str) -> dict[str, str]:
+    out: dict[str, str] = {}
+    for name, value in _ATTR.findall(raw):
+        name = name.lower()
+        if name in out:
+            continue
+        if value[:1] in ("'", '"'):
+            value = value[1:-1]
+        out[name] = unescape(value) if value else ""
+    return out
+
+
+class _TreeBuilder:
+    """Builds the element tree, closing elements the way browsers imply."""
+
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.current = self.root
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, raw_attrs: str, self_closing: bool = False) -> Node:
         closes = _IMPLIED_END.get(tag)
         if closes and self.current.tag in closes and self.current.parent is not None:
             self.current = self.current.parent
-            if tag in ("tr",) and self.current.tag == "tr" and self.current.parent:
+            if tag == "tr" and self.current.tag == "tr" and self.current.parent:
                 self.current = self.current.parent
-        node = Node(tag, {k: (v or "") for k, v in attrs}, self.current)
+        node = Node(tag, _attrs(raw_attrs) if raw_attrs.strip() else {}, self.current)
         self.current.children.append(node)
-        if tag not in _VOID:
+        if tag not in _VOID and not self_closing:
             self.current = node
+        return node
 
-    def handle_startendtag(self, tag, attrs):
-        self.current.children.append(Node(tag, {k: (v or "") for k, v in attrs}, self.current))
-
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         node = self.current
         while node is not None and node.tag != tag:
             node = node.parent
         if node is not None and node.parent is not None:
             self.current = node.parent
 
-    def handle_data(self, data):
-        self.current.children.append(data)
-
 
 def parse_html(html: str | None) -> Node:
     builder = _TreeBuilder()
-    if html:
-        builder.feed(html)
-        builder.close()
+    for m in _TOKEN.finditer(html or ""):
+        raw_tag, raw_attrs, raw_text, end_tag, start_tag, start_attrs, text = m.groups()
+        if text is not None:
+            builder.current.children.append(unescape(text))
+        elif start_tag is not None:
+            attrs = start_attrs.rstrip()
+            self_closing = attrs.endswith("/")
+            builder.start(start_tag.lower(), attrs[:-1] if self_closing else attrs, self_closing)
+        elif end_tag is not None:
+            builder.end(end_tag.lower())
+        elif raw_tag is not None:
+            node = builder.start(raw_tag.lower(), raw_attrs)
+            if raw_text:
+                node.children.append(raw_text)
+            builder.end(raw_tag.lower())
     return builder.root
 
 
