@@ -221,3 +221,25 @@ def test_date_key_parse(spark, text, expected):
     (row,) = boxscore_pages(pages_df(spark, [(1, url, T0, 404, "")])).select(
         "date_text", "game_date", F.col("league")).collect()
     assert row.date_text == text and row.game_date == expected and row.league == "LX"
+
+
+def test_tree_builder_edge_cases():
+    from pennant.operators import html as H
+
+    page = (
+        '<div class="today-game"><ul><li class="game-cont"><div class="top"><ul>'
+        "<li>A &amp; B</li><li>1</li></ul></div><div class='middle'><p>x<br>y</p>"
+        '<div class="team away"><IMG ALT="T&lt;1" /><div class="score">3</div></div>'
+        "</div></li></ul></div>"
+    )
+    (card,) = H.scoreboard_fields(page)["cards"]
+    assert card["top_items"] == ["A & B", "1"]
+    assert card["status"] == "xy" and card["away_team"] == "T<1" and card["away_score_text"] == "3"
+    assert card["home_team"] is None
+    tables = "<table><tr><td>1<td>2</tr></table><table></table><table><tr><th>h<tr><td> a <td>b</table>"
+    assert H.standings_fields(tables) == {"n_tables": 3, "rows": [[" a ", "b"]]}
+    hidden = (
+        '<h3 class="box-title">x</h3><!-- <h3 class="box-title">no</h3> -->'
+        '<script>var s = "<div class=box-body>";</script><div class="box-body">a&nbsp;b</div>'
+    )
+    assert H.boxscore_fields(hidden) == {"titles": ["x"], "blocks": ["a\xa0b"]}
