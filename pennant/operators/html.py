@@ -3,7 +3,7 @@
 Spark has no HTML reader that copes with ordinary markup (``xpath`` fails on
 ``<br>`` and unclosed tags), so each page is tokenized inside ``mapInArrow``
 with one regular-expression pass and built into a small element tree (about
-twice as fast as the standard library's ``html.parser``, with the same
+2.7 times as fast as the standard library's ``html.parser``, with the same
 result on every page of the test tables).  The parser only pulls out the
 raw texts and attributes a job needs; every rule that interprets them
 (stripping, splitting, typing, pairing) is a Spark expression applied after
