@@ -8,6 +8,11 @@ list), and its place is the ``seq`` of the first add after its last removal.
 Items of the starting list count as adds that come before every command,
 ordered by their first place in the list.
 
+Both lists of an account are folded together.  An item is keyed by its kind
+(``team`` when the command has no jersey number, else ``player``), the team
+and the number (empty for a team), so one pass over the command log serves
+both lists.
+
 Everything is a grouped aggregate keyed by ``(user, item)``, so redelivered
 commands (same ``seq``) change nothing: ``max`` and ``min`` are idempotent.
 The aggregates run with map-side partial aggregation, which keeps a hot user
@@ -19,33 +24,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ADD = "1"
 REMOVE = "0"
+TEAM_KIND = "team"
+PLAYER_KIND = "player"
+# List column of each kind of item.
+LIST_OF_KIND = {TEAM_KIND: "my_team", PLAYER_KIND: "my_player"}
+KEYS = ("user_id", "kind", "team", "item_no")
 
 
-def _item(item_cols: Sequence[str]) -> Column:
-    if len(item_cols) == 1:
-        return F.col(item_cols[0])
-    return F.struct(*[F.col(c) for c in item_cols])
+def item_keys(df: DataFrame) -> DataFrame:
+    """Add ``kind`` and ``item_no`` (the number, empty for a team) to command rows."""
+    return df.withColumns({
+        "kind": F.when(F.col("number").isNull(), F.lit(TEAM_KIND)).otherwise(F.lit(PLAYER_KIND)),
+        "item_no": F.coalesce(F.col("number"), F.lit("")),
+    })
 
 
-def command_summary(commands: DataFrame, item_cols: Sequence[str]) -> DataFrame:
-    """Per (user_id, item): last removal and the first add after it.
+def command_summary(commands: DataFrame) -> DataFrame:
+    """Per (user, item): last removal, last add and the first add after the removal.
 
-    Returns ``user_id, *item_cols, last_remove, last_add, first_add_after``
-    where ``first_add_after`` is the lowest add seq above ``last_remove`` (or
-    the lowest add at all when nothing was removed).
+    Returns ``user_id, kind, team, item_no, last_remove, last_add,
+    first_add_after``; ``first_add_after`` is the lowest add seq above
+    ``last_remove`` (or the lowest add at all when nothing was removed).
     """
-    keys = ["user_id", *item_cols]
+    keys = list(KEYS)
     # Keys are never null for an effective command; saying so up front lets
     # both uses of the per-key statistics share one shuffle.
-    not_null = F.col("seq").isNotNull()
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    effective = commands.where(F.col("op").isin(ADD, REMOVE) & not_null).select(*keys, "seq", "op")
+    effective = item_keys(commands).where(
+        F.col("op").isin(ADD, REMOVE) & F.col("seq").isNotNull()
+        & F.col("user_id").isNotNull() & F.col("team").isNotNull()
+    ).select(*keys, "seq", "op")
     is_add = F.col("op") == ADD
     stats = effective.groupBy(*keys).agg(
         F.max(F.when(~is_add, F.col("seq"))).alias("last_remove"),
@@ -76,29 +88,41 @@ def command_summary(commands: DataFrame, item_cols: Sequence[str]) -> DataFrame:
     )
 
 
+def _start_entries(accounts: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Starting list entries of the chosen kinds, each item at its first place."""
+    parts = []
+    if TEAM_KIND in kinds:
+        parts.append(F.transform(LIST_OF_KIND[TEAM_KIND], lambda t, i: F.struct(
+            F.lit(TEAM_KIND).alias("kind"), t.alias("team"), F.lit("").alias("item_no"),
+            i.alias("pos"))))
+    if PLAYER_KIND in kinds:
+        parts.append(F.transform(LIST_OF_KIND[PLAYER_KIND], lambda p, i: F.struct(
+            F.lit(PLAYER_KIND).alias("kind"), p["team"].alias("team"),
+            p["number"].alias("item_no"), i.alias("pos"))))
+    listed = [F.coalesce(p, F.array()) for p in parts]
+    both = F.concat(*listed) if len(listed) > 1 else listed[0]
+    entries = accounts.select("user_id", F.inline(both))
+    return entries.groupBy(*KEYS).agg(F.min("pos").alias("start_pos"))
+
+
 def apply_favorites(
-    accounts: DataFrame, commands: DataFrame, list_col: str, item_cols: Sequence[str],
-    summary: DataFrame | None = None,
+    accounts: DataFrame, commands: DataFrame | None,
+    kinds: Sequence[str] = (TEAM_KIND, PLAYER_KIND), summary: DataFrame | None = None,
 ) -> DataFrame:
-    """Next value of ``accounts.list_col`` after ``commands``, one row per account.
+    """Next favourite lists after ``commands``: one row per account.
 
-    ``commands`` has ``seq, user_id, op`` and the ``item_cols``; commands of
-    users missing from ``accounts`` are ignored.  ``summary`` may pass a
-    precomputed :func:`command_summary`, as the streaming job does.
+    ``commands`` has ``seq, user_id, team, number, op``; commands of users
+    missing from ``accounts`` are ignored.  ``kinds`` picks the lists to
+    compute (``my_team`` for teams, ``my_player`` for players).  ``summary``
+    may pass a precomputed :func:`command_summary`, as the streaming job does.
     """
-    keys = ["user_id", *item_cols]
+    kinds = tuple(kinds)
     if summary is None:
-        summary = command_summary(commands, item_cols)
-
-    # Starting list: one entry per item at its first place.
-    start = accounts.select("user_id", F.posexplode(list_col).alias("pos", "__item"))
-    if len(item_cols) == 1:
-        start = start.select("user_id", "pos", F.col("__item").alias(item_cols[0]))
-    else:
-        start = start.select("user_id", "pos", *[F.col(f"__item.{c}").alias(c) for c in item_cols])
-    start = start.groupBy(*keys).agg(F.min("pos").alias("start_pos"))
-
-    merged = start.join(summary, keys, "full")
+        summary = command_summary(commands)
+    if len(kinds) == 1:
+        summary = summary.where(F.col("kind") == kinds[0])
+    start = _start_entries(accounts, kinds)
+    merged = start.join(summary, list(KEYS), "full")
     survives = F.when(F.col("last_remove").isNull() & F.col("last_add").isNull(),
                       F.col("start_pos").isNotNull()).otherwise(
         F.col("last_add").isNotNull()
@@ -112,12 +136,24 @@ def apply_favorites(
         .otherwise(F.col("first_add_after")).alias("at"),
     )
     entries = merged.where(survives).select(
-        "user_id", F.struct(order_key.alias("k"), _item(item_cols).alias("item")).alias("e")
-    )
-    lists = entries.groupBy("user_id").agg(F.array_sort(F.collect_list("e")).alias("es"))
-    item_type = accounts.schema[list_col].dataType
-    result = accounts.select("user_id").join(lists, "user_id", "left").select(
-        "user_id",
-        F.coalesce(F.transform("es", lambda e: e["item"]), F.array().cast(item_type)).alias(list_col),
+        "user_id", "kind", F.struct(order_key.alias("k"), "team", "item_no").alias("e")
     )
-    return result
+    # One list per user and kind, bounded by the distinct items a user keeps;
+    # collect_list skips the nulls of the other kind.
+    lists = entries.groupBy("user_id").agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.col("e")))).alias(kind)
+        for kind in kinds
+    ])
+    out = [F.col("user_id")]
+    for kind in kinds:
+        item_type = accounts.schema[LIST_OF_KIND[kind]].dataType
+        if kind == TEAM_KIND:
+            items = F.transform(kind, lambda e: e["team"])
+        else:
+            items = F.transform(
+                kind, lambda e: F.struct(e["team"].alias("team"), e["item_no"].alias("number"))
+            )
+        out.append(F.coalesce(items, F.array().cast(item_type)).alias(LIST_OF_KIND[kind]))
+    # Other columns of the account (its digest, an untouched list) pass through.
+    base = accounts.drop(*[LIST_OF_KIND[k] for k in kinds])
+    return base.join(lists, "user_id", "left").select(*base.columns, *out[1:])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.columns import sha256_hex, strip_ws
-from pennant.operators.favorites import apply_favorites
+from pennant.operators.favorites import PLAYER_KIND, TEAM_KIND, apply_favorites
 
 MIN_PASSWORD_LENGTH = 6
 TEAM_LIST = "my_team"
@@ -134,29 +134,19 @@ def favorite_counts(accounts: DataFrame) -> DataFrame:
     )
 
 
-def team_commands(fav_commands: DataFrame) -> DataFrame:
-    return fav_commands.where(F.col("number").isNull())
-
-
-def player_commands(fav_commands: DataFrame) -> DataFrame:
-    return fav_commands.where(F.col("number").isNotNull())
-
-
 def apply_team_favorites(accounts: DataFrame, fav_commands: DataFrame) -> DataFrame:
-    return apply_favorites(accounts, team_commands(fav_commands), TEAM_LIST, ["team"])
+    return apply_favorites(accounts, fav_commands, kinds=(TEAM_KIND,)).select("user_id", TEAM_LIST)
 
 
 def apply_player_favorites(accounts: DataFrame, fav_commands: DataFrame) -> DataFrame:
-    return apply_favorites(accounts, player_commands(fav_commands), PLAYER_LIST, ["team", "number"])
+    return apply_favorites(accounts, fav_commands, kinds=(PLAYER_KIND,)).select(
+        "user_id", PLAYER_LIST
+    )
 
 
 def apply_all_favorites(accounts: DataFrame, fav_commands: DataFrame) -> DataFrame:
-    """Next account snapshot after a log of favourite commands."""
-    teams = apply_team_favorites(accounts, fav_commands)
-    players = apply_player_favorites(accounts, fav_commands)
-    return accounts.select("user_id", "digest").join(teams, "user_id").join(players, "user_id").select(
-        *ACCOUNT_COLUMNS
-    )
+    """Next account snapshot after a log of favourite commands (both lists in one pass)."""
+    return apply_favorites(accounts, fav_commands).select(*ACCOUNT_COLUMNS)
 
 
 def favorite_flags(fav_commands: DataFrame, accounts: DataFrame) -> DataFrame:

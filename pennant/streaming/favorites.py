@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pennant.operators.favorites import ADD, REMOVE, apply_favorites
-from pennant.plans.accounts import ACCOUNT_COLUMNS, PLAYER_LIST, TEAM_LIST
+from pennant.operators.favorites import ADD, REMOVE, apply_favorites, item_keys
+from pennant.operators.favorites import KEYS as ITEM_KEYS
+from pennant.plans.accounts import ACCOUNT_COLUMNS
 from pennant.sources import storage
 from pennant.sources.tables import SCHEMAS
 
@@ -73,25 +74,18 @@ def merge_summaries(previous: DataFrame, update: DataFrame, horizon=None) -> Dat
     return merged.select(*KEYS, "last_remove", live.alias("adds"))
 
 
-def as_command_summary(summary: DataFrame, item_cols: list[str]) -> DataFrame:
+def as_command_summary(summary: DataFrame) -> DataFrame:
     """The per-item form the batch fold takes: last removal, last add, first add after."""
-    keep = summary.where(
-        F.col("number").isNull() if item_cols == ["team"] else F.col("number").isNotNull()
-    )
     has_adds = F.size("adds") > 0
-    return keep.select(
-        "user_id", *item_cols, "last_remove",
+    return item_keys(summary).select(
+        *ITEM_KEYS, "last_remove",
         F.when(has_adds, F.array_max("adds")).alias("last_add"),
         F.when(has_adds, F.array_min("adds")).alias("first_add_after"),
     )
 
 
 def snapshot_from_summary(accounts: DataFrame, summary: DataFrame) -> DataFrame:
-    teams = apply_favorites(accounts, None, TEAM_LIST, ["team"],
-                            summary=as_command_summary(summary, ["team"]))
-    players = apply_favorites(accounts, None, PLAYER_LIST, ["team", "number"],
-                              summary=as_command_summary(summary, ["team", "number"]))
-    return accounts.select("user_id", "digest").join(teams, "user_id").join(players, "user_id").select(
+    return apply_favorites(accounts, None, summary=as_command_summary(summary)).select(
         *ACCOUNT_COLUMNS
     )
 

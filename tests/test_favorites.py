@@ -78,7 +78,7 @@ def test_summary_merge_is_order_free(spark):
     for part in (cmds[:50], cmds[50:120], cmds[120:]):
         _, batch = _frames(spark, start, part)
         summary = S.merge_summaries(summary, S.batch_summary(batch))
-    got = apply_favorites(acc, None, "my_team", ["team"], summary=S.as_command_summary(summary, ["team"]))
+    got = apply_favorites(acc, None, kinds=("team",), summary=S.as_command_summary(summary))
     assert {r.user_id: list(r.my_team) for r in got.collect()} == expected
 
 
@@ -104,7 +104,7 @@ def test_summary_compaction_within_lateness(spark):
         _, batch = _frames(spark, start, part + part[:5])  # with redeliveries
         horizon = F.lit(max(seq for seq, *_ in part))
         summary = S.merge_summaries(summary, S.batch_summary(batch), horizon).checkpoint()
-    got = apply_favorites(acc, None, "my_team", ["team"], summary=S.as_command_summary(summary, ["team"]))
+    got = apply_favorites(acc, None, kinds=("team",), summary=S.as_command_summary(summary))
     assert {r.user_id: list(r.my_team) for r in got.collect()} == expected
     longest = max(len(r.adds) for r in summary.collect())
     assert longest <= 1
