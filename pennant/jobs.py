@@ -351,7 +351,14 @@ def match_day_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_on_date(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01", step: int = -1
                   ) -> DataFrame:
-    games, _ = archive_preview(spark, data_dir)
+    """Archived games of one day (``as_of`` - 1 + ``step``).
+
+    Which page a day archives depends on that day's pages only, so pages of
+    other dates are dropped by their URL before the parse.
+    """
+    shown = F.date_add(F.date_sub(F.to_date(F.lit(as_of)), 1), step)
+    recs = boxscores.page_records(_t(spark, data_dir, "fetched_pages"), day=shown)
+    games = boxscores.archived_games(boxscores.choose_archive_pages(recs))
     return boxscores.games_on_date(games, as_of=as_of, step=step)
 
 

@@ -46,9 +46,15 @@ def _stadium_expr(t: Column) -> Column:
     return F.when(idx > 0, F.substring(piece, 1, F.char_length(piece) - 1))
 
 
-def _parsed_boxscores(fetched_pages: DataFrame) -> DataFrame:
+def _box_pages(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
+    """Box score pages, optionally of one game date only (decided from the URL)."""
+    box = boxscore_pages(fetched_pages)
+    return box if day is None else box.where(F.col("game_date") == day)
+
+
+def _parsed_boxscores(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
     """Box score pages with status 200, parsed into titles and token blocks."""
-    pages = boxscore_pages(fetched_pages).where(F.col("http_status") == 200).select(
+    pages = _box_pages(fetched_pages, day).where(F.col("http_status") == 200).select(
         "page_id", "league", "game_date", "fetched_at", "html"
     )
     parsed = parse_boxscores(pages)
@@ -128,16 +134,22 @@ def _page_records(p: DataFrame) -> DataFrame:
     )
 
 
-def _failed_pages(fetched_pages: DataFrame) -> DataFrame:
-    return boxscore_pages(fetched_pages).where(F.col("http_status") != 200).select(
+def _failed_pages(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
+    return _box_pages(fetched_pages, day).where(F.col("http_status") != 200).select(
         "page_id", "league", "game_date", "fetched_at",
         F.array().cast(RECORD_TYPE).alias("records"), F.lit("http_status").alias("error"),
     )
 
 
-def page_records(fetched_pages: DataFrame) -> DataFrame:
-    """Every box score page with its records array and page-level error."""
-    return _page_records(_parsed_boxscores(fetched_pages)).unionByName(_failed_pages(fetched_pages))
+def page_records(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
+    """Every box score page with its records array and page-level error.
+
+    ``day`` keeps only the pages of one game date; the date comes from the URL,
+    so the other pages are dropped before any HTML is parsed.
+    """
+    return _page_records(_parsed_boxscores(fetched_pages, day)).unionByName(
+        _failed_pages(fetched_pages, day)
+    )
 
 
 def _explode_records(pages: DataFrame) -> DataFrame:

@@ -79,3 +79,14 @@ def test_mypage_rows(spark):
     assert rows[("player", 0)].name == "Park" and rows[("player", 0)].league == "L"
     assert rows[("player", 1)].name is None  # a stale favourite keeps its row
     assert {(r.team_count, r.player_count) for r in rows.values()} == {(2, 2)}
+
+
+def test_games_on_date_prunes_pages_without_changing_rows(spark, data_root):
+    from pennant import jobs
+
+    d = f"{data_root}/odd"
+    pruned = jobs.games_on_date(spark, d, "2026-07-01", -1)
+    games, _ = jobs.archive_preview(spark, d)
+    whole = boxscores.games_on_date(games, as_of="2026-07-01", step=-1)
+    assert pruned.count() == whole.count()
+    assert pruned.exceptAll(whole).count() == 0
