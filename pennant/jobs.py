@@ -328,8 +328,7 @@ def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_archive_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive every league day not archived yet under ``root`` (a new folder by default)."""
     root = root or run_dir(spark, "game_archive")
-    recs = boxscores.page_records(_t(spark, data_dir, "fetched_pages"))
-    return archive.update_archive(spark, recs, root)
+    return archive.update_archive(spark, _t(spark, data_dir, "fetched_pages"), root)
 
 
 def archive_preview(spark: SparkSession, data_dir: str):

@@ -46,15 +46,24 @@ def _stadium_expr(t: Column) -> Column:
     return F.when(idx > 0, F.substring(piece, 1, F.char_length(piece) - 1))
 
 
-def _box_pages(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
-    """Box score pages, optionally of one game date only (decided from the URL)."""
+def _box_pages(fetched_pages: DataFrame, day: Column | None = None,
+               skip_days: DataFrame | None = None) -> DataFrame:
+    """Box score pages, optionally of one game date only or without some league days.
+
+    Both choices are made from the URL, before any HTML is parsed.
+    """
     box = boxscore_pages(fetched_pages)
-    return box if day is None else box.where(F.col("game_date") == day)
+    if day is not None:
+        box = box.where(F.col("game_date") == day)
+    if skip_days is not None:
+        box = box.join(skip_days.select("league", "game_date"), ["league", "game_date"], "left_anti")
+    return box
 
 
-def _parsed_boxscores(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
+def _parsed_boxscores(fetched_pages: DataFrame, day: Column | None = None,
+                      skip_days: DataFrame | None = None) -> DataFrame:
     """Box score pages with status 200, parsed into titles and token blocks."""
-    pages = _box_pages(fetched_pages, day).where(F.col("http_status") == 200).select(
+    pages = _box_pages(fetched_pages, day, skip_days).where(F.col("http_status") == 200).select(
         "page_id", "league", "game_date", "fetched_at", "html"
     )
     parsed = parse_boxscores(pages)
@@ -134,21 +143,24 @@ def _page_records(p: DataFrame) -> DataFrame:
     )
 
 
-def _failed_pages(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
-    return _box_pages(fetched_pages, day).where(F.col("http_status") != 200).select(
+def _failed_pages(fetched_pages: DataFrame, day: Column | None = None,
+                  skip_days: DataFrame | None = None) -> DataFrame:
+    return _box_pages(fetched_pages, day, skip_days).where(F.col("http_status") != 200).select(
         "page_id", "league", "game_date", "fetched_at",
         F.array().cast(RECORD_TYPE).alias("records"), F.lit("http_status").alias("error"),
     )
 
 
-def page_records(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
+def page_records(fetched_pages: DataFrame, day: Column | None = None,
+                 skip_days: DataFrame | None = None) -> DataFrame:
     """Every box score page with its records array and page-level error.
 
-    ``day`` keeps only the pages of one game date; the date comes from the URL,
-    so the other pages are dropped before any HTML is parsed.
+    ``day`` keeps only the pages of one game date and ``skip_days`` drops the
+    pages of (league, game_date) pairs already archived; both are decided from
+    the URL, so the dropped pages are never parsed.
     """
-    return _page_records(_parsed_boxscores(fetched_pages, day)).unionByName(
-        _failed_pages(fetched_pages, day)
+    return _page_records(_parsed_boxscores(fetched_pages, day, skip_days)).unionByName(
+        _failed_pages(fetched_pages, day, skip_days)
     )
 
 

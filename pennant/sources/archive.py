@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pennant.plans.boxscores import ARCHIVE_COLUMNS, archived_games, choose_archive_pages
+from pennant.plans.boxscores import (
+    ARCHIVE_COLUMNS, archived_games, choose_archive_pages, page_records,
+)
 from pennant.sources import sinks, storage
 
 LEDGER_SCHEMA = T.StructType([
@@ -55,14 +57,18 @@ def archived_games_schema() -> T.StructType:
     ])
 
 
-def update_archive(spark: SparkSession, page_recs: DataFrame, root: str) -> DataFrame:
+def update_archive(spark: SparkSession, fetched_pages: DataFrame, root: str) -> DataFrame:
     """Archive every league day missing from the ledger; return the games added.
 
-    The chosen pages are checkpointed once so that the games written, the
-    ledger entries and the returned rows all come from the same evaluation.
+    Pages of days already in the ledger are dropped by their URL before the
+    parse, so a rerun parses nothing it archived before.  The chosen pages are
+    checkpointed once so that the games written, the ledger entries and the
+    returned rows all come from the same evaluation.
     """
     run_id = uuid.uuid4().hex
-    chosen = choose_archive_pages(page_recs, read_ledger(spark, root)).checkpoint()
+    ledger = read_ledger(spark, root)
+    recs = page_records(fetched_pages, skip_days=ledger)
+    chosen = choose_archive_pages(recs, ledger).checkpoint()
     games = archived_games(chosen)
     if not games.isEmpty():
         # One file per day and run, whatever the number of tasks upstream.

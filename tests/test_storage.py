@@ -96,13 +96,33 @@ def test_archive_run_stopped_midway_can_be_rerun(spark, data_root):
 
     d = f"{data_root}/odd"
     root = _fresh(spark)
-    recs = boxscores.page_records(read_table(spark, d, "fetched_pages"))
-    games, _ = boxscores.archive_plan(recs)
+    pages = read_table(spark, d, "fetched_pages")
+    games, _ = boxscores.archive_plan(boxscores.page_records(pages))
     # A run that wrote its games but stopped before its ledger entries.
     orphan = games.withColumn("run_id", F.lit("stopped-run"))
     sinks.append(orphan, f"{root}/games", ("game_date",))
     assert archive.read_games(spark, root).count() == 0
-    added = archive.update_archive(spark, recs, root)
+    added = archive.update_archive(spark, pages, root)
     stored = archive.read_games(spark, root)
     assert stored.count() == added.count() == games.count()
     assert stored.exceptAll(games).count() == 0
+
+
+def test_archive_grows_day_by_day(spark, data_root):
+    from pennant.plans import boxscores
+
+    d = f"{data_root}/odd"
+    pages = read_table(spark, d, "fetched_pages")
+    root = _fresh(spark)
+    early = pages.where("fetched_at < timestamp'2026-07-01 00:00:00'")
+    first = archive.update_archive(spark, early, root)
+    first_count = first.count()
+    second = archive.update_archive(spark, pages, root)
+    assert first_count > 0 and second.count() > 0
+    games, ledger = boxscores.archive_plan(boxscores.page_records(pages))
+    stored_days = archive.read_ledger(spark, root).select("league", "game_date")
+    assert stored_days.exceptAll(ledger).count() == 0 and ledger.exceptAll(stored_days).count() == 0
+    # Days archived by the second run were chosen among all pages.
+    late = games.join(second.select("league", "game_date").distinct(), ["league", "game_date"], "left_semi")
+    assert second.exceptAll(late).count() == 0 and late.exceptAll(second).count() == 0
+    assert archive.read_games(spark, root).count() == first_count + second.count()
