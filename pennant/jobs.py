@@ -154,9 +154,11 @@ def signup_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Validate a batch of signups, write the next account table and the outcomes."""
     out = out_dir or run_dir(spark, "signup_batch")
     docs, signups = _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "signups")
-    sinks.write_new(accounts.register_accounts(docs, signups), f"{out}/accounts")
-    sinks.write_new(accounts.signup_outcomes(docs, signups), f"{out}/outcomes")
-    return spark.read.parquet(f"{out}/outcomes")
+    sinks.publish(spark, out, {
+        "accounts": accounts.register_accounts(docs, signups),
+        "outcomes": accounts.signup_outcomes(docs, signups),
+    })
+    return sinks.read_published(spark, out, "outcomes")
 
 
 def delete_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +172,11 @@ def account_deletion_batch(spark: SparkSession, data_dir: str, out_dir: str | No
     """Apply delete requests, write the next account table and a row per request."""
     out = out_dir or run_dir(spark, "account_deletion_batch")
     docs, reqs = _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "auth_requests")
-    sinks.write_new(accounts.delete_accounts(docs, reqs), f"{out}/accounts")
-    sinks.write_new(accounts.deletion_outcomes(docs, reqs), f"{out}/outcomes")
-    return spark.read.parquet(f"{out}/outcomes")
+    sinks.publish(spark, out, {
+        "accounts": accounts.delete_accounts(docs, reqs),
+        "outcomes": accounts.deletion_outcomes(docs, reqs),
+    })
+    return sinks.read_published(spark, out, "outcomes")
 
 
 def login_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,8 +223,8 @@ def favorites_batch(spark: SparkSession, data_dir: str, out_dir: str | None = No
     snapshot = accounts.apply_all_favorites(
         _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "fav_commands")
     )
-    sinks.write_new(snapshot, f"{out}/accounts")
-    return spark.read.parquet(f"{out}/accounts")
+    sinks.publish(spark, out, {"accounts": snapshot})
+    return sinks.read_published(spark, out, "accounts")
 
 
 def mypage_favorites(spark: SparkSession, data_dir: str) -> DataFrame:

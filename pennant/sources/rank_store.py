@@ -10,19 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pennant.sources import sinks, storage
+from pennant.sources import sinks
 
 
 def publish(spark: SparkSession, root: str, outputs: dict[str, DataFrame]) -> str:
-    version = storage.new_version()
-    for name, df in outputs.items():
-        sinks.write_new(df, f"{root}/{version}/{name}")
-    storage.commit(spark, f"{root}/{version}")
-    return version
+    return sinks.publish(spark, root, outputs)
 
 
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
-    version = storage.latest_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no rank outputs published under {root}")
-    return spark.read.parquet(f"{root}/{version}/{name}")
+    return sinks.read_published(spark, root, name)

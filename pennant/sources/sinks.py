@@ -26,25 +26,33 @@ def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None
     writer.parquet(path)
 
 
-def publish_table(spark, df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new committed version under ``root``; return its path.
+def publish(spark, root: str, outputs: dict[str, DataFrame]) -> str:
+    """Write ``outputs`` together as a new committed version under ``root``.
 
-    A rerun writes a new version beside the old one; readers of
-    :func:`read_published` always get the newest complete one.
+    Each output goes to ``<root>/<version>/<name>``; the version becomes
+    visible only when its commit marker is written after all of them, so a
+    reader never sees a mix of two runs.  A rerun writes a new version beside
+    the old one.  Returns the version folder.
     """
     from pennant.sources import storage
 
     version = storage.new_version()
-    path = f"{root}/{version}"
-    write_new(df, f"{path}/data")
-    storage.commit(spark, path)
-    return f"{path}/data"
+    for name, df in outputs.items():
+        write_new(df, f"{root}/{version}/{name}")
+    storage.commit(spark, f"{root}/{version}")
+    return f"{root}/{version}"
+
+
+def publish_table(spark, df: DataFrame, root: str) -> str:
+    """Publish one table as a new committed version; return its path."""
+    return f"{publish(spark, root, {'data': df})}/data"
 
 
-def read_published(spark, root: str) -> DataFrame:
+def read_published(spark, root: str, name: str = "data") -> DataFrame:
+    """Output ``name`` of the newest committed version under ``root``."""
     from pennant.sources import storage
 
     version = storage.latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{root}/{version}/data")
+    return spark.read.parquet(f"{root}/{version}/{name}")

@@ -76,18 +76,17 @@ def test_rank_refresh_publishes_whole_versions(spark, data_root):
     assert shift.count() == expected.count()
 
 
-def test_snapshot_writers_never_overwrite(spark, data_root):
+def test_snapshot_rerun_publishes_a_new_version(spark, data_root):
     d = f"{data_root}/odd"
     root = _fresh(spark)
     out = jobs.favorites_batch(spark, d, root)
     assert out.count() == read_table(spark, d, "account_docs").count()
-    try:
-        jobs.favorites_batch(spark, d, root)
-        raised = False
-    except Exception:
-        raised = True
-    assert raised
     assert out.where(F.col("my_team").isNull()).count() == 0
+    first = storage.latest_version(spark, root)
+    again = jobs.favorites_batch(spark, d, root)
+    assert storage.latest_version(spark, root) > first
+    assert again.exceptAll(spark.read.parquet(f"{root}/{first}/accounts")).count() == 0
+    assert len(storage.committed_versions(spark, root)) == 2
 
 
 def test_archive_run_stopped_midway_can_be_rerun(spark, data_root):
