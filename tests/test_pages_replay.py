@@ -137,3 +137,45 @@ def test_scoreboard_equals_python_reading(spark, data_root, side):
         for r in scoreboard.scoreboard_rows(pages).collect()
     }
     assert got == expected
+
+
+STAND_URL = re.compile(r"^[^?#]*/([^/?#]+)/standings/?(?:[?#].*)?$")
+
+
+def test_standings_latest_equals_python_reading(spark, data_root):
+    from pennant.plans import rankings
+
+    pages = read_table(spark, f"{data_root}/odd", "fetched_pages")
+
+    def num(x, kind):
+        pattern = r"[+-]?\d+" if kind is int else r"[+-]?(\d+(\.\d*)?|\.\d+)"
+        return kind(x) if re.fullmatch(pattern, x) else None
+
+    best = {}
+    for p in pages.collect():
+        m = STAND_URL.match(p.url)
+        if not m or p.http_status != 200:
+            continue
+        tables = re.findall(r"<table[^>]*>(.*?)</table>", p.html, re.S)
+        if len(tables) < 3:
+            continue
+        trs = re.findall(r"<tr[^>]*>(.*?)</tr>", tables[2], re.S)[1:]
+        rows = []
+        for pos, tr in enumerate(trs):
+            cells = [unescape(re.sub(r"<[^>]+>", "", c)).strip()
+                     for c in re.findall(r"<td[^>]*>(.*?)</td>", tr, re.S)]
+            if len(cells) != 8:
+                continue
+            behind = 0.0 if pos == 0 else num(cells[6], float)
+            rows.append((m.group(1), p.page_id, pos, num(cells[0], int), cells[1], num(cells[2], int),
+                         num(cells[3], int), num(cells[4], int), num(cells[5], int), behind,
+                         num(cells[7], float)))
+        if rows:
+            key = (p.fetched_at, p.page_id)
+            if m.group(1) not in best or key > best[m.group(1)][0]:
+                best[m.group(1)] = (key, rows)
+    expected = {r for _, rows in best.values() for r in rows}
+    latest = rankings.standings_latest(rankings.standings_rows(rankings.standings_cells(pages)))
+    got = {(r.league, r.page_id, r.row_pos, r.rank, r.team, r.games, r.wins, r.losses, r.draws,
+            r.games_behind, r.wpct) for r in latest.collect()}
+    assert got == expected and len(got) > 0
