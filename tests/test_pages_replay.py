@@ -179,3 +179,40 @@ def test_standings_latest_equals_python_reading(spark, data_root):
     got = {(r.league, r.page_id, r.row_pos, r.rank, r.team, r.games, r.wins, r.losses, r.draws,
             r.games_behind, r.wpct) for r in latest.collect()}
     assert got == expected and len(got) > 0
+
+
+def test_archive_choice_equals_python_reading(spark, data_root):
+    import datetime as dt
+
+    pages = read_table(spark, f"{data_root}/odd", "fetched_pages")
+    clean = {}
+    for p in pages.collect():
+        m = BOX_URL.match(p.url)
+        if not m or p.http_status != 200:
+            continue
+        try:
+            day = dt.date.fromisoformat(m.group(2)) if re.fullmatch(r"\d{4}-\d\d-\d\d", m.group(2)) else None
+        except ValueError:
+            day = None
+        if day is None:
+            continue
+        error, rows = decode_page(p.html)
+        if error or any(r["error"] for r in rows):
+            continue
+        key = (m.group(1), day)
+        if key not in clean or (p.fetched_at, p.page_id) > clean[key][0]:
+            clean[key] = ((p.fetched_at, p.page_id), rows)
+    expected = set()
+    for (league, day), ((_, page_id), rows) in clean.items():
+        for r in rows:
+            decided = not r["rainout"] and r["score1"] != r["score2"] and r.get("winner") and r.get("loser")
+            first = r.get("score1") is not None and r["score1"] > r["score2"]
+            p1 = (r["winner"] if first else r["loser"]) if decided else None
+            p2 = (r["loser"] if first else r["winner"]) if decided else None
+            expected.add((league, day, r["pos"], r["team1"], r.get("score1"), r["team2"],
+                          r.get("score2"), p1, p2, r["rainout"], page_id))
+    games, ledger = boxscores.archive_plan(boxscores.page_records(pages))
+    got = {(g.league, g.game_date, g.pos, g.team1, g.score1, g.team2, g.score2, g.pitcher1,
+            g.pitcher2, g.rainout, g.page_id) for g in games.collect()}
+    assert got == expected
+    assert {(r.league, r.game_date) for r in ledger.collect()} == set(clean)
