@@ -216,3 +216,22 @@ def test_archive_choice_equals_python_reading(spark, data_root):
             g.pitcher2, g.rainout, g.page_id) for g in games.collect()}
     assert got == expected
     assert {(r.league, r.game_date) for r in ledger.collect()} == set(clean)
+
+
+def test_scoreboard_latest_equals_python_reading(spark, data_root):
+    import datetime as dt
+
+    pages = read_table(spark, f"{data_root}/odd", "fetched_pages")
+    rows = scoreboard.scoreboard_rows(pages).collect()
+    newest = {}
+    for r in rows:
+        # fetched_at is read as a naive UTC time in a UTC session.
+        local_day = (r.fetched_at + dt.timedelta(hours=9)).date()
+        key = (r.league, local_day, r.pos)
+        if key not in newest or (r.fetched_at, r.page_id) > (newest[key].fetched_at, newest[key].page_id):
+            newest[key] = r
+    expected = {(k[0], k[1], k[2], v.page_id, v.state, v.away_score, v.home_score)
+                for k, v in newest.items()}
+    got = {(r.league, r.game_date, r.pos, r.page_id, r.state, r.away_score, r.home_score)
+           for r in scoreboard.scoreboard_latest(pages).collect()}
+    assert got == expected
