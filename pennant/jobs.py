@@ -383,40 +383,42 @@ def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- stored profiles -------------------------------------------------------------
 
-def _refresh(spark, profiles_df, bounds_df, keys, job, root):
+def _refresh(spark, build, bounds_df, keys, job, root):
+    """Fit bounds once, build the profiles with them and refresh the store."""
     root = root or run_dir(spark, job)
-    profile_store.refresh_store(
-        spark, profiles_df, profiles.bounds_fingerprint(bounds_df), keys, f"{root}/profiles"
+    bounds_df = bounds_df.checkpoint()
+    _, stored = profile_store.refresh_store(
+        spark, build(bounds_df), profiles.bounds_fingerprint(bounds_df), keys, f"{root}/profiles"
     )
-    return profiles_df
+    return stored
 
 
 def team_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store team profiles not stored yet under the current bounds; return all of them."""
     ts = _t(spark, data_dir, "team_seasons")
-    return _refresh(spark, profiles.team_profile(ts), profiles.team_bounds(ts),
+    return _refresh(spark, lambda b: profiles.team_profile(ts, bounds=b), profiles.team_bounds(ts),
                     ("league", "team", "season"), "team_profiles", root)
 
 
 def pitcher_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None
                             ) -> DataFrame:
     ps = _t(spark, data_dir, "pitcher_seasons")
-    return _refresh(spark, profiles.pitcher_profile(ps), profiles.pitcher_bounds(ps),
-                    profiles.PLAYER_KEYS, "pitcher_profiles", root)
+    return _refresh(spark, lambda b: profiles.pitcher_profile(ps, bounds=b),
+                    profiles.pitcher_bounds(ps), profiles.PLAYER_KEYS, "pitcher_profiles", root)
 
 
 def hitter_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None
                            ) -> DataFrame:
     hs = _t(spark, data_dir, "hitter_seasons")
-    return _refresh(spark, profiles.hitter_profile(hs), profiles.hitter_bounds(hs),
-                    profiles.PLAYER_KEYS, "hitter_profiles", root)
+    return _refresh(spark, lambda b: profiles.hitter_profile(hs, bounds=b),
+                    profiles.hitter_bounds(hs), profiles.PLAYER_KEYS, "hitter_profiles", root)
 
 
 def defense_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None
                             ) -> DataFrame:
     fs = _t(spark, data_dir, "fielder_seasons")
-    return _refresh(spark, profiles.defense_profile(fs), profiles.defense_bounds(fs),
-                    profiles.PLAYER_KEYS, "defense_profiles", root)
+    return _refresh(spark, lambda b: profiles.defense_profile(fs, bounds=b),
+                    profiles.defense_bounds(fs), profiles.PLAYER_KEYS, "defense_profiles", root)
 
 
 # --- rank outputs ----------------------------------------------------------------

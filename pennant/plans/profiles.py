@@ -73,10 +73,13 @@ def season_baseline(team_seasons: DataFrame) -> DataFrame:
     )
 
 
-def team_profile(team_seasons: DataFrame) -> DataFrame:
-    """Every team-season's scaled axes beside its league's season average."""
+def team_profile(team_seasons: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Every team-season's scaled axes beside its league's season average.
+
+    ``bounds`` may pass bounds already fitted with :func:`team_bounds`.
+    """
     m = team_metrics(team_seasons)
-    bounds = fit_bounds(m, TEAM_AXES, ["league"])
+    bounds = bounds if bounds is not None else fit_bounds(m, TEAM_AXES, ["league"])
     league_cols = {a: f"league_{a}" for a in TEAM_AXES}
     means = _season_means(m, TEAM_AXES, bounds).withColumnsRenamed(league_cols)
     first = first_match(m, ["league", "team", "season"]).drop("row_id")
@@ -91,12 +94,13 @@ def team_profile(team_seasons: DataFrame) -> DataFrame:
 
 
 def _player_profile(
-    rows: DataFrame, axes: Sequence[str], negated: Sequence[str], keys: Sequence[str]
+    rows: DataFrame, axes: Sequence[str], negated: Sequence[str], keys: Sequence[str],
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     turned = rows.withColumns(
         {a: (negate(a) if a in negated else nan_to_null(a)) for a in axes}
     )
-    bounds = fit_bounds(turned, axes, ["league"])
+    bounds = bounds if bounds is not None else fit_bounds(turned, axes, ["league"])
     first = first_match(turned.select("row_id", *keys, *axes), keys)
     return apply_bounds(first, bounds, axes, ["league"])
 
@@ -110,29 +114,29 @@ def qualified_pitchers(pitcher_seasons: DataFrame, min_innings: float = MIN_QUAL
 PLAYER_KEYS = ("league", "team", "name", "season")
 
 
-def pitcher_profile(pitcher_seasons: DataFrame, min_innings: float = MIN_QUALIFYING_INNINGS
-                    ) -> DataFrame:
+def pitcher_profile(pitcher_seasons: DataFrame, min_innings: float = MIN_QUALIFYING_INNINGS,
+                    bounds: DataFrame | None = None) -> DataFrame:
     """Scaled profile of every qualified pitcher season."""
     q = qualified_pitchers(pitcher_seasons, min_innings)
-    wide = _player_profile(q, PITCHER_AXES, PITCHER_NEGATED, PLAYER_KEYS)
+    wide = _player_profile(q, PITCHER_AXES, PITCHER_NEGATED, PLAYER_KEYS, bounds)
     return metrics_long(wide, PLAYER_KEYS, PITCHER_AXES)
 
 
-def hitter_profile(hitter_seasons: DataFrame) -> DataFrame:
+def hitter_profile(hitter_seasons: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Scaled profile of every hitter season, two-digit seasons expanded."""
     rows = hitter_seasons.withColumn("season", expand_season("season"))
-    wide = _player_profile(rows, HITTER_AXES, HITTER_NEGATED, PLAYER_KEYS)
+    wide = _player_profile(rows, HITTER_AXES, HITTER_NEGATED, PLAYER_KEYS, bounds)
     return metrics_long(wide, PLAYER_KEYS, HITTER_AXES)
 
 
-def defense_profile(fielder_seasons: DataFrame) -> DataFrame:
+def defense_profile(fielder_seasons: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Scaled fielding profile with axes picked by the primary position.
 
     Bounds span every row of the league, all positions included; the primary
     row of a player-season (lowest row_id) chooses the axes.
     """
     rows = fielder_seasons.withColumns({m: nan_to_null(m) for m in DEFENSE_METRICS})
-    bounds = fit_bounds(rows, DEFENSE_METRICS, ["league"])
+    bounds = bounds if bounds is not None else fit_bounds(rows, DEFENSE_METRICS, ["league"])
     primary = first_match(
         rows.select("row_id", *PLAYER_KEYS, "position", *DEFENSE_METRICS), PLAYER_KEYS
     )

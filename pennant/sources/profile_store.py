@@ -63,16 +63,17 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
 def refresh_store(
     spark: SparkSession, profiles: DataFrame, fingerprints: DataFrame,
     entity_keys: Sequence[str], path: str,
-) -> dict[str, int]:
+) -> tuple[dict[str, int], DataFrame]:
     """Bring the store at ``path`` up to date with ``profiles``.
 
     ``fingerprints`` has one row per league (``league, bounds_fp``).  Returns
     the number of rows stored for leagues whose bounds moved and for new
-    entities of unchanged leagues.
+    entities of unchanged leagues, and the profiles as computed in this run
+    (materialised once, so returning them costs no second computation).
     """
     run = storage.new_version(RUN)
     fingerprints = fingerprints.checkpoint()
-    tagged = profiles.join(F.broadcast(fingerprints), "league")
+    tagged = profiles.join(F.broadcast(fingerprints), "league").checkpoint()
     stored = read_store(spark, path)
     if stored is None:
         moved, added = tagged, None
@@ -103,4 +104,4 @@ def refresh_store(
         commit_dir = f"{path}/commits/{run}"
         sinks.write_new(commit_rows, f"{commit_dir}/fingerprints")
         storage.commit(spark, commit_dir)
-    return counts
+    return counts, tagged.drop(FINGERPRINT)

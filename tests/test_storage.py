@@ -21,10 +21,13 @@ def test_profile_store_refresh(spark, data_root):
     path = os.path.join(_fresh(spark), "team")
 
     def refresh(data):
-        return profile_store.refresh_store(
+        counts, computed = profile_store.refresh_store(
             spark, profiles.team_profile(data),
             profiles.bounds_fingerprint(profiles.team_bounds(data)), ("league", "team", "season"), path,
         )
+        expected = profiles.team_profile(data)
+        assert computed.select(*expected.columns).exceptAll(expected).count() == 0
+        return counts
 
     def assert_store_equals(data):
         stored = profile_store.read_store(spark, path).drop("bounds_fp")
