@@ -336,9 +336,14 @@ def game_archive_update(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def archive_preview(spark: SparkSession, data_dir: str):
-    """Games and ledger days that a first archive run over all pages would store."""
+    """Games and ledger days that a first archive run over all pages would store.
+
+    The chosen pages are checkpointed so that using both results parses the
+    pages once.
+    """
     recs = boxscores.page_records(_t(spark, data_dir, "fetched_pages"))
-    return boxscores.archive_plan(recs)
+    chosen = boxscores.choose_archive_pages(recs).checkpoint()
+    return boxscores.archived_games(chosen), chosen.select("league", "game_date")
 
 
 def archived_days(spark: SparkSession, data_dir: str) -> DataFrame:
