@@ -81,3 +81,14 @@ def test_team_page_location_and_trend(spark):
     assert got["A"].location is None and got["A"].color == "gray"
     assert [(p.season, p.wpct) for p in got["A"].trend] == [(2019, 0.4), (2020, 0.5)]
     assert got["B"].location == " Seoul " and got["B"].trend == []
+
+
+def test_team_lookup_and_roster_order(spark):
+    t = spark.createDataFrame([("T", "L", "Full", "En", 2000, "City", "-", "d", None)], SCHEMAS["teams"])
+    assert [r.team_fullname for r in teams.team_lookup(t, "T").collect()] == ["Full"]
+    assert teams.team_lookup(t, "missing").count() == 0
+    roster = [(f"P{n}", n, None, "P", None, None, None, None, None, None, None, "T")
+              for n in ("10", "00", "0", "2", "x")]
+    p = spark.createDataFrame(roster, SCHEMAS["players"])
+    got = [(r.roster_pos, r.number) for r in teams.team_roster(p).orderBy("roster_pos").collect()]
+    assert got == [(1, "0"), (2, "00"), (3, "2"), (4, "10"), (5, "x")]
