@@ -23,17 +23,23 @@ def _league(pattern: str) -> Column:
     return F.regexp_extract(F.col("url"), pattern, 1)
 
 
+def _kind(pages: DataFrame, marker: str, pattern: str) -> DataFrame:
+    # The plain substring test is pushed down to the Parquet scan; the regular
+    # expression then checks the exact shape.
+    return pages.where(F.col("url").contains(marker) & F.col("url").rlike(pattern))
+
+
 def scoreboard_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("url").rlike(_SCOREBOARD)).withColumn("league", _league(_SCOREBOARD))
+    return _kind(pages, "/today", _SCOREBOARD).withColumn("league", _league(_SCOREBOARD))
 
 
 def standings_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("url").rlike(_STANDINGS)).withColumn("league", _league(_STANDINGS))
+    return _kind(pages, "/standings", _STANDINGS).withColumn("league", _league(_STANDINGS))
 
 
 def boxscore_pages(pages: DataFrame) -> DataFrame:
     """Box score pages with league, the raw date text and the parsed date."""
-    box = pages.where(F.col("url").rlike(_BOXSCORE) & F.col("url").rlike(_DATE_PARAM))
+    box = _kind(pages, "/boxscore", _BOXSCORE).where(F.col("url").rlike(_DATE_PARAM))
     date_text = F.regexp_extract(F.col("url"), _DATE_PARAM, 1)
     return box.withColumns({
         "league": _league(_BOXSCORE),
