@@ -37,6 +37,10 @@ SMALL_BUCKET = 12
 #: Pairs whose signatures agree in less than this share are not compared in
 #: full.  At the threshold that is more than six standard deviations off.
 LEAST_AGREEMENT = 0.5
+#: Bits of the filter that tells which texts are compared in full (8 MB).
+FILTER_BITS = 1 << 26
+#: Bytes in each of the bitmaps that Spark's bitmap functions build.
+_PART_BYTES = 4096
 
 _PERMUTATIONS = 2 * BANDS
 _KEYS = np.random.default_rng(7).integers(0, 1 << 63, (2, _PERMUTATIONS), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -88,16 +92,35 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["id", "n_shingles", "sum_a", "sum_b", "bands", "sketch"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, stop in slices(batch.column(1)):
-            runs, bounds = _sets(batch.column(1).slice(start, stop - start))
-            own = [np.unique(runs[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(start, stop - start),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(own).view(np.int64))),
-            ], names=["id", "shingles"])
+def _chosen_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, shingles`` of the documents with the given ids, and of a few others.
+
+    The ids travel to the texts as a bitmap of their hashes, of a fixed size,
+    so that texts are not shuffled.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    # The bitmap functions count from 1.
+    rows = ids.groupBy(F.bitmap_bucket_number(place + 1).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in rows:
+        start = (row["part"] - 1) * _PART_BYTES
+        bits[start : start + _PART_BYTES] = np.frombuffer(bytes(row["bits"]), np.uint8)
+    bitmap = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.asarray(batch.column(2))
+            batch = batch.filter(pa.array((bitmap.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+            for start, stop in slices(batch.column(1)):
+                runs, bounds = _sets(batch.column(1).slice(start, stop - start))
+                own = [np.unique(runs[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                ends = np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(start, stop - start),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(own).view(np.int64))),
+                ], names=["id", "shingles"])
+
+    return texts.where("id is not null").select("id", "text", place.alias("bit")).mapInArrow(run, "id long, shingles array<long>")
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
@@ -158,8 +181,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "near-classes")
     pairs = stored(_candidates(classes), "near-pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(
-        texts.join(compared, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>"), "near-sets")
+    sets = stored(_chosen_sets(texts, compared), "near-sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     links = (
