@@ -8,12 +8,12 @@ from pennant.sources.storage import shared_dir
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``id, component``: the smallest id that each id of ``edges (a, b)`` reaches.
+    """``id, component``: the smallest id that each id reaches by ``edges (a, b)``.
 
     Alternates between linking a node's larger neighbours and its smaller ones
     to its smallest neighbour, which ends after a few turns whatever the shape
     of the graph.  Every turn is checkpointed to the shared folder.  Ids
-    without an edge are not returned.
+    that reach no smaller one are not returned.
     """
     shared_dir(edges.sparkSession)  # names the checkpoint folder where a local session has none
     down = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()

@@ -1,7 +1,7 @@
 """Benchmark items inside documents, found by rare word runs and confirmed by alignment.
 
-The runs of five words of each item are counted in all documents.  Each stretch
-of an item gives its rarest run as a seed.  A document that holds a seed is
+The runs of five words of each item are counted in all documents, and the rare
+ones serve as seeds.  A document that holds a seed is
 aligned with the item around it, word by word, by the Smith-Waterman method, so
 that copies with changed, added or missing words score as well.
 
@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, functions as F
 from pennant.llm.textbytes import shingles, slices, utf8, words
 
 SEED_WORDS = 5
-#: Each stretch of this many runs gives one seed.
-STRETCH = 4
+#: A run that is this many times more frequent than the item's runs usually are
+#: is a common phrase and no seed.  The measure is the item's own, so an item that
+#: is copied into many documents keeps its seeds.
+COMMON_FACTOR = 8
 #: Items that are searched for at once.
 BLOCK_ITEMS = 20_000
 #: The alignment's part of the greatest score that the item could have.
@@ -90,12 +92,12 @@ def _match_block(docs: DataFrame, items: list, least_score: float) -> DataFrame:
     if not ids:
         return docs.sparkSession.createDataFrame([], _MATCHES)
     frequency = _count_runs(docs.select("text"), np.unique(np.concatenate(own_runs)))
-    # The rarest run of each stretch, with the item and the place it has there.
-    seeds = sorted(
-        (int(runs[at]), item, at)
-        for item, runs in enumerate(own_runs) for low in range(0, len(runs), STRETCH)
-        for at in [min(range(low, min(low + STRETCH, len(runs))), key=lambda x: (frequency.get(int(runs[x]), 0), x))]
-    )
+    seeds = []
+    for item, runs in enumerate(own_runs):
+        counts = np.array([frequency.get(int(r), 0) for r in runs])
+        rare = np.flatnonzero(counts <= COMMON_FACTOR * (1 + np.median(counts)))
+        seeds += [(int(runs[at]), item, int(at)) for at in rare]
+    seeds.sort()
     values, owners, places = (np.array(x, t) for x, t in zip(zip(*seeds), (np.uint64, np.int64, np.int64)))
 
     def matches(doc_words: np.ndarray, doc_runs: np.ndarray, hits: np.ndarray) -> Iterator[tuple]:
