@@ -100,10 +100,12 @@ def fit_quality(sample: pd.DataFrame) -> QualityModel:
 
     Every fourth document fits the curve only.
     """
-    rows, good = list(feature_sets(pa.array(sample["text"], pa.string()))), sample["label"].to_numpy(float)
+    rows, good = [r.astype(np.int32) for r in feature_sets(pa.array(sample["text"], pa.string()))], sample["label"].to_numpy(float)
     fits = np.arange(len(rows)) % 4 != 3
-    counts = [np.bincount(np.concatenate([np.zeros(0, np.int64)] + [r for r, f, y in zip(rows, fits, good) if f and y == k]), minlength=FEATURES) + 1.0 for k in (1, 0)]
-    ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
+    counts = np.ones((2, FEATURES))
+    for row, label in ((r, y) for r, f, y in zip(rows, fits, good) if f):
+        counts[0 if label == 1 else 1, row] += 1
+    ratio = (np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())).astype(np.float32)
     ratio[(counts[0] + counts[1]) < 5] = 0  # seen in one or two documents
     scaled = [ratio[r] / max(np.linalg.norm(ratio[r]), 1e-9) for r in rows]
     chosen = np.flatnonzero(fits)

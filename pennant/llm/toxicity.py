@@ -47,11 +47,12 @@ _TAIL = bytes(range(1, 9))
 
 def _contexts(texts: Iterable[bytes]) -> Counter:
     """How many different words each word follows: copied passages count once."""
-    seen = set()
+    numbers, pairs = {b"": 0}, [np.zeros(0, np.int64)]
     for text in texts:
-        words = text.split()
-        seen.update(zip([b"", *words], words))
-    return Counter(word for _, word in seen)
+        words = np.array([0, *(numbers.setdefault(w, len(numbers)) for w in text.split())])
+        pairs.append(words[:-1] << 32 | words[1:])
+    counts = np.bincount(np.unique(np.concatenate(pairs)) & 0xFFFFFFFF, minlength=len(numbers)).tolist()
+    return Counter({word: counts[k] for word, k in numbers.items() if k})
 
 
 def normalized(text: str | None) -> bytes:
