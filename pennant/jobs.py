@@ -16,7 +16,7 @@ from pennant.operators.scaling import first_match as _first_match
 from pennant.operators.scaling import metrics_long, minmax_scale
 from pennant.plans import accounts, boxscores, profiles, rankings, scoreboard, teams
 from pennant.plans.pages import boxscore_pages
-from pennant.sources import archive, profile_store, rank_store
+from pennant.sources import archive, profile_store, sinks
 from pennant.sources import sinks
 from pennant.sources.storage import run_dir
 from pennant.sources.tables import read_table
@@ -357,17 +357,17 @@ def match_day_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxscores.game_outcomes(archived_days(spark, data_dir))
 
 
-def games_on_date(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01", step: int = -1
-                  ) -> DataFrame:
-    """Archived games of one day (``as_of`` - 1 + ``step``).
+def games_on_date(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01", step: int = -1,
+                  anchor: str | None = None) -> DataFrame:
+    """Archived games of one day: ``step`` days from ``anchor``, or from the day before ``as_of``.
 
     Which page a day archives depends on that day's pages only, so pages of
     other dates are dropped by their URL before the parse.
     """
-    shown = F.date_add(F.date_sub(F.to_date(F.lit(as_of)), 1), step)
+    shown = F.date_add(F.to_date(F.lit(anchor)) if anchor else F.date_sub(F.to_date(F.lit(as_of)), 1), step)
     recs = boxscores.page_records(_t(spark, data_dir, "fetched_pages"), day=shown)
     games = boxscores.archived_games(boxscores.choose_archive_pages(recs))
-    return boxscores.games_on_date(games, as_of=as_of, step=step)
+    return boxscores.games_on_date(games, as_of=as_of, step=step, anchor=anchor)
 
 
 def games_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,7 +432,7 @@ def rank_refresh(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """Rebuild the three rank outputs as one new version and publish it at once."""
     root = root or run_dir(spark, "rank_outputs")
     means = rankings.mean_rank(_series(spark, data_dir)).checkpoint()
-    rank_store.publish(spark, root, {
+    sinks.publish(spark, root, {
         "rank_predicted_vs_current": rankings.rank_predicted_vs_current(means),
         "rank_history_series": rankings.rank_history_series(means),
         "rank_shift": rankings.rank_shift(means),

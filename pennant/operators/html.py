@@ -254,7 +254,11 @@ def _parse_column(
     pages: DataFrame, extractor: Callable[[str | None], dict], parsed_type: T.StructType,
     html_col: str = "html", out_col: str = "parsed",
 ) -> DataFrame:
-    """Replace ``html_col`` by ``out_col`` = extractor(html), batch by batch."""
+    """Replace ``html_col`` by ``out_col`` = extractor(html), batch by batch.
+
+    Pages are parsed where they lie.  A caller whose input has few splits may
+    repartition it first.
+    """
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -270,20 +274,7 @@ def _parse_column(
             arrays = [batch.column(n) for n in keep_names] + [parsed]
             yield pa.RecordBatch.from_arrays(arrays, names=keep_names + [out_col])
 
-    return _spread(pages).mapInArrow(run, out_schema)
-
-
-def _spread(pages: DataFrame) -> DataFrame:
-    """Use every core for the parse even when the input is one large split.
-
-    A scan of many files already yields at least one partition per core and
-    is left alone; only an input with fewer partitions than the cluster's
-    default parallelism is redistributed round-robin before the parse.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.isStreaming or pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores)
+    return pages.mapInArrow(run, out_schema)
 
 
 def parse_scoreboards(pages: DataFrame) -> DataFrame:

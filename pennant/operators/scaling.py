@@ -2,9 +2,7 @@
 
 Bounds are fitted with one grouped aggregate (partial aggregation on the map
 side, so a league holding a third of all rows costs no more than any other)
-and attached with a broadcast join.  The bounds table has exactly one row per
-group key (per league), a dimension whose size does not grow with the number
-of fact rows, which is what makes the broadcast safe.  No window is used for
+and joined back; the planner chooses how.  No window is used for
 the bounds: a window over ``league`` would put a whole league into one task.
 """
 
@@ -46,10 +44,10 @@ def apply_bounds(
     df: DataFrame, bounds: DataFrame, metrics: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """Scale ``metrics`` of ``df`` in place with fitted ``bounds`` (unclipped)."""
-    joined = df.join(F.broadcast(bounds), list(by), "left")
+    joined = df.join(bounds, list(by), "left")
     scaled = {m: scale_expr(nan_to_null(m), F.col(_lo(m)), F.col(_hi(m))) for m in metrics}
     drop = [c for m in metrics for c in (_lo(m), _hi(m))]
-    return joined.withColumns(scaled).drop(*drop)
+    return joined.withColumns(scaled).drop(*drop).select(*df.columns)
 
 
 def minmax_scale(

@@ -84,9 +84,7 @@ def team_profile(team_seasons: DataFrame, bounds: DataFrame | None = None) -> Da
     means = _season_means(m, TEAM_AXES, bounds).withColumnsRenamed(league_cols)
     first = first_match(m, ["league", "team", "season"]).drop("row_id")
     teams = apply_bounds(first, bounds, TEAM_AXES, ["league"])
-    # One row per league and season: bounded by the league calendar, not by
-    # the number of fact rows.
-    wide = teams.join(F.broadcast(means), ["league", "season"], "left")
+    wide = teams.join(means, ["league", "season"], "left")
     return metrics_long(
         wide, ["league", "team", "season"], TEAM_AXES,
         extra={"league_value": [league_cols[a] for a in TEAM_AXES]},

@@ -31,6 +31,8 @@ from pennant.sources import sinks, storage
 
 FINGERPRINT = "bounds_fp"
 RUN = "run"
+#: A league's means move with every new row, so each commit holds them once, apart from the rows.
+MEAN_KEYS, MEAN = ["league", "season", "metric"], "league_value"
 COMMIT_SCHEMA = T.StructType([
     T.StructField("league", T.StringType()), T.StructField(FINGERPRINT, T.StringType()),
     T.StructField("since_run", T.StringType()),
@@ -45,19 +47,28 @@ def _current(spark: SparkSession, path: str, runs: list[str]) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits/{runs[-1]}/fingerprints")
 
 
+def _means(spark: SparkSession, path: str, runs: list[str]) -> DataFrame | None:
+    """The league means of the newest commit, where the store has them."""
+    folder = f"{path}/commits/{runs[-1]}/means"
+    return spark.read.parquet(folder) if runs and storage.exists(spark, folder) else None
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     """Visible rows: committed runs since each league's current bounds were stored."""
     runs = _committed_runs(spark, path)
     if not runs or not storage.exists(spark, f"{path}/rows"):
         return None
-    rows = spark.read.parquet(f"{path}/rows").where(F.col("run_id").isin(*runs))
-    # One row per league: the current fingerprints are a dimension-sized table.
-    current = F.broadcast(_current(spark, path, runs))
-    return (
-        rows.join(current, ["league", FINGERPRINT])
+    # League names are folder names and would else be read as numbers where they look like some.
+    found = spark.read.parquet(f"{path}/rows").schema
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "league" else f for f in found])
+    rows = spark.read.schema(schema).parquet(f"{path}/rows").where(F.col("run_id").isin(*runs))
+    visible = (
+        rows.join(_current(spark, path, runs), ["league", FINGERPRINT])
         .where(F.col("run_id") >= F.col("since_run"))
         .drop("run_id", "since_run")
     )
+    means = _means(spark, path, runs)
+    return visible if means is None else visible.join(means, MEAN_KEYS, "left")
 
 
 def refresh_store(
@@ -73,15 +84,17 @@ def refresh_store(
     """
     run = storage.new_version(RUN)
     fingerprints = fingerprints.checkpoint()
-    tagged = profiles.join(F.broadcast(fingerprints), "league").checkpoint()
+    profiles = profiles.join(fingerprints, "league").checkpoint()
+    means = profiles.select(*MEAN_KEYS, MEAN).distinct().checkpoint() if MEAN in profiles.columns else None
+    tagged = profiles.drop(MEAN)
     stored = read_store(spark, path)
     if stored is None:
         moved, added = tagged, None
     else:
         current = stored.select("league", FINGERPRINT).distinct()
         moved_leagues = fingerprints.join(current, ["league", FINGERPRINT], "left_anti").select("league")
-        moved = tagged.join(F.broadcast(moved_leagues), "league", "left_semi")
-        kept = tagged.join(F.broadcast(moved_leagues), "league", "left_anti")
+        moved = tagged.join(moved_leagues, "league", "left_semi")
+        kept = tagged.join(moved_leagues, "league", "left_anti")
         added = kept.join(stored.select(*entity_keys).distinct(), list(entity_keys), "left_anti")
     # Both sets are materialised before anything is appended to the store.
     moved = moved.withColumn("run_id", F.lit(run)).checkpoint()
@@ -92,7 +105,9 @@ def refresh_store(
     if counts["appended"]:
         sinks.append(added, f"{path}/rows", ("league",))
     runs = _committed_runs(spark, path)
-    if counts["replaced"] or counts["appended"] or not runs:
+    before = _means(spark, path, runs) if runs and means is not None else None
+    moved_means = before is not None and not means.exceptAll(before.select(means.columns)).isEmpty()
+    if counts["replaced"] or counts["appended"] or moved_means or not runs:
         since = F.lit(run)
         commit_rows = fingerprints.select("league", FINGERPRINT, since.alias("since_run"))
         if runs:
@@ -103,5 +118,7 @@ def refresh_store(
             )
         commit_dir = f"{path}/commits/{run}"
         sinks.write_new(commit_rows, f"{commit_dir}/fingerprints")
+        if means is not None:
+            sinks.write_new(means, f"{commit_dir}/means")
         storage.commit(spark, commit_dir)
-    return counts, tagged.drop(FINGERPRINT)
+    return counts, profiles.drop(FINGERPRINT)

@@ -243,3 +243,14 @@ def test_tree_builder_edge_cases():
         '<script>var s = "<div class=box-body>";</script><div class="box-body">a&nbsp;b</div>'
     )
     assert H.boxscore_fields(hidden) == {"titles": ["x"], "blocks": ["a\xa0b"]}
+
+
+def test_building_a_page_plan_starts_no_job(spark):
+    from pennant.operators.html import parse_boxscores
+
+    pages = spark.createDataFrame([(1, "<p>x</p>")], "page_id long, html string")
+    spark.sparkContext.setJobGroup("page plans", "")
+    parse_boxscores(pages.join(pages.select("page_id"), "page_id"))
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("page plans")
+    spark.sparkContext.setJobGroup("tests", "")
+    assert not started

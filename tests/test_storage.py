@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pennant import jobs
 from pennant.plans import profiles
-from pennant.sources import archive, profile_store, rank_store, storage
+from pennant.sources import archive, profile_store, sinks, storage
 from pennant.sources.tables import read_table
 
 
@@ -73,7 +73,7 @@ def test_rank_refresh_publishes_whole_versions(spark, data_root):
     jobs.rank_refresh(spark, d, root)
     v2 = storage.latest_version(spark, root)
     assert v1 < v2
-    shift = rank_store.read_output(spark, root, "rank_shift")
+    shift = sinks.read_published(spark, root, "rank_shift")
     expected = jobs.rank_shift(spark, d)
     assert shift.exceptAll(expected.select(*shift.columns)).count() == 0
     assert shift.count() == expected.count()
@@ -128,3 +128,23 @@ def test_archive_grows_day_by_day(spark, data_root):
     late = games.join(second.select("league", "game_date").distinct(), ["league", "game_date"], "left_semi")
     assert second.exceptAll(late).count() == 0 and late.exceptAll(second).count() == 0
     assert archive.read_games(spark, root).count() == first_count + second.count()
+
+
+def _season(row_id, team, wins, league="007"):
+    return (row_id, 2020, team, league, 10, wins, 10 - wins, 0, 0.2 + wins / 100, wins / 10, 0.7, 5, 4.0 + wins / 10, 1.2, 40, 40, 9, 9, 9)
+
+
+def test_stored_team_profiles_follow_the_league_means(spark, tmp_path):
+    """A team inside the bounds moves the league's mean but not its bounds."""
+    rows = [_season(1, "a", 2), _season(2, "b", 8), _season(3, "c", 4)]
+    schema = "row_id long, season int, team string, league string, games int, wins int, losses int, draws int, avg double, wpct double, ops double, sv int, era double, whip double, runs int, runs_allowed int, hr int, sb int, errors int"
+    for k, data in enumerate((rows, [*rows, _season(4, "d", 7)])):
+        folder = str(tmp_path / str(k))
+        spark.createDataFrame(data, schema).write.parquet(f"{folder}/team_seasons.parquet")
+        for _ in range(2):
+            got = jobs.team_profile_refresh(spark, folder, root=str(tmp_path / "store"))
+            stored = profile_store.read_store(spark, str(tmp_path / "store/profiles")).select(*got.columns)
+            want = jobs.team_profile(spark, folder)
+            assert stored.schema["league"].dataType.simpleString() == "string"
+            assert {tuple(r) for r in stored.collect()} == {tuple(r) for r in want.collect()} == {tuple(r) for r in got.collect()}
+    assert spark.read.parquet(str(tmp_path / "store/profiles/rows")).count() == 4 * 6  # each key is stored once
