@@ -8,7 +8,7 @@ input: writers put each one in a new folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.columns import sha256_hex, strip_ws
@@ -126,12 +126,15 @@ def favorites_of(accounts: DataFrame) -> DataFrame:
     return teams.unionByName(players)
 
 
-def favorite_counts(accounts: DataFrame) -> DataFrame:
-    return accounts.select(
-        "user_id",
+def _list_sizes() -> list[Column]:
+    return [
         F.coalesce(F.array_size(TEAM_LIST), F.lit(0)).alias("team_count"),
         F.coalesce(F.array_size(PLAYER_LIST), F.lit(0)).alias("player_count"),
-    )
+    ]
+
+
+def favorite_counts(accounts: DataFrame) -> DataFrame:
+    return accounts.select("user_id", *_list_sizes())
 
 
 def apply_team_favorites(accounts: DataFrame, fav_commands: DataFrame) -> DataFrame:
@@ -150,14 +153,24 @@ def apply_all_favorites(accounts: DataFrame, fav_commands: DataFrame) -> DataFra
 
 
 def favorite_flags(fav_commands: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Whether each viewed (user, team, number) is among the user's favourites."""
+    """Whether each viewed (user, team, number) is among the user's favourites.
+
+    The join runs on the single favourite, so a user with many views neither
+    fills one task nor carries the whole list to each view.
+    """
     views = fav_commands.select("user_id", "team", "number").distinct()
-    item = F.struct(F.col("team"), F.col("number"))
-    hit = F.when(F.col("number").isNull(), F.array_contains(TEAM_LIST, F.col("team"))).otherwise(
-        F.array_contains(PLAYER_LIST, item)
+    # A team has no number; a player without one cannot be viewed.
+    listed = favorites_of(accounts).where(
+        F.when(F.col("kind") == "team", F.col("team").isNotNull()).otherwise(F.col("number").isNotNull())
+    ).select("user_id", "team", "number").distinct()
+    v, f = views.alias("v"), listed.alias("f")
+    same = (
+        (F.col("v.user_id") == F.col("f.user_id"))
+        & F.col("v.team").eqNullSafe(F.col("f.team"))
+        & F.col("v.number").eqNullSafe(F.col("f.number"))
     )
-    return views.join(accounts.select("user_id", TEAM_LIST, PLAYER_LIST), "user_id", "left").select(
-        "user_id", "team", "number", F.coalesce(hit, F.lit(False)).alias("is_favorite")
+    return v.join(f, same, "left").select(
+        "v.user_id", "v.team", "v.number", F.col("f.user_id").isNotNull().alias("is_favorite")
     )
 
 
@@ -173,24 +186,31 @@ def favorite_player_details(accounts: DataFrame, players: DataFrame) -> DataFram
 
 
 def mypage_favorites(snapshot: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
-    """Every user's favourites page rows with team and player details and counts."""
-    entries = favorites_of(snapshot)
-    team_facts = teams.select("team", "team_fullname", "league")
-    roster = players.select("team", "number", strip_ws("name").alias("name"), "position")
-    team_rows = entries.where(F.col("kind") == "team").join(team_facts, "team", "left").select(
-        "user_id", "kind", "pos", "team", "number", "team_fullname", "league",
-        F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("position"),
-    )
-    # A stale entry (no such player on the roster) keeps null details,
-    # league included.
-    roster_league = roster.join(teams.select("team", "league"), "team", "left")
-    player_rows = (
-        entries.where(F.col("kind") == "player")
-        .join(roster_league, ["team", "number"], "left")
+    """Every user's favourites page rows with team and player details and counts.
+
+    Both lists and their sizes come from one pass over the snapshot.
+    """
+    no_number = F.lit(None).cast("string").alias("number")
+    entries = F.concat(
+        F.transform(F.coalesce(TEAM_LIST, F.array()), lambda team, pos: F.struct(
+            F.lit("team").alias("kind"), pos.alias("pos"), team.alias("team"), no_number)),
+        F.transform(F.coalesce(PLAYER_LIST, F.array()), lambda item, pos: F.struct(
+            F.lit("player").alias("kind"), pos.alias("pos"), item["team"].alias("team"), item["number"].alias("number"))),
+    )
+    listed = snapshot.select("user_id", *_list_sizes(), F.explode(entries).alias("entry")).select("*", "entry.*")
+    roster = players.select(
+        F.col("team").alias("roster_team"), F.col("number").alias("roster_number"), strip_ws("name").alias("name"), "position"
+    )
+    facts = teams.select(F.col("team").alias("known_team"), "team_fullname", "league")
+    is_team = F.col("kind") == "team"
+    # A stale entry (no such player on the roster) looks up no team, so its league stays null too.
+    wanted_team = F.when(is_team | F.col("roster_team").isNotNull(), F.col("team"))
+    return (
+        listed.join(roster, (F.col("team") == F.col("roster_team")) & (F.col("number") == F.col("roster_number")), "left")
+        .withColumn("wanted_team", wanted_team)
+        .join(facts, F.col("wanted_team") == F.col("known_team"), "left")
         .select(
-            "user_id", "kind", "pos", "team", "number",
-            F.lit(None).cast("string").alias("team_fullname"), "league", "name", "position",
+            "user_id", "kind", "pos", "team", "number", F.when(is_team, F.col("team_fullname")).alias("team_fullname"),
+            "league", "name", "position", "team_count", "player_count",
         )
     )
-    counts = favorite_counts(snapshot)
-    return team_rows.unionByName(player_rows).join(counts, "user_id", "inner")
