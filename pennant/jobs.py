@@ -17,7 +17,6 @@ from pennant.operators.scaling import metrics_long, minmax_scale
 from pennant.plans import accounts, boxscores, profiles, rankings, scoreboard, teams
 from pennant.plans.pages import boxscore_pages
 from pennant.sources import archive, profile_store, sinks
-from pennant.sources import sinks
 from pennant.sources.storage import run_dir
 from pennant.sources.tables import read_table
 
@@ -132,10 +131,6 @@ def player_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- accounts and favourites ---------------------------------------------------
 
-def scan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _t(spark, data_dir, "account_docs")
-
-
 def validate_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.validate_signups(_t(spark, data_dir, "signups"))
 
@@ -353,24 +348,35 @@ def archived_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_day_board(spark: SparkSession, data_dir: str) -> DataFrame:
+# The four views below read the archive under ``archive_root`` and parse nothing.
+# Without one they show what a first archive run over all fetched pages would store.
+
+def match_day_board(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
+    if archive_root:
+        return boxscores.stored_game_outcomes(
+            archive.read_ledger(spark, archive_root), archive.read_games(spark, archive_root))
     return boxscores.game_outcomes(archived_days(spark, data_dir))
 
 
 def games_on_date(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01", step: int = -1,
-                  anchor: str | None = None) -> DataFrame:
+                  anchor: str | None = None, archive_root: str | None = None) -> DataFrame:
     """Archived games of one day: ``step`` days from ``anchor``, or from the day before ``as_of``.
 
     Which page a day archives depends on that day's pages only, so pages of
     other dates are dropped by their URL before the parse.
     """
+    if archive_root:
+        return boxscores.games_on_date(archive.read_games(spark, archive_root), as_of=as_of, step=step, anchor=anchor)
     shown = F.date_add(F.to_date(F.lit(anchor)) if anchor else F.date_sub(F.to_date(F.lit(as_of)), 1), step)
     recs = boxscores.page_records(_t(spark, data_dir, "fetched_pages"), day=shown)
     games = boxscores.archived_games(boxscores.choose_archive_pages(recs))
     return boxscores.games_on_date(games, as_of=as_of, step=step, anchor=anchor)
 
 
-def games_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def games_per_day(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
+    if archive_root:
+        return boxscores.stored_games_per_day(
+            archive.read_ledger(spark, archive_root), archive.read_games(spark, archive_root))
     return boxscores.games_per_day(archived_days(spark, data_dir))
 
 
@@ -379,8 +385,9 @@ SEASON_FIRST_DAY = "2026-03-28"
 SEASON_LAST_DAY = "2026-10-03"
 
 
-def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = archived_days(spark, data_dir).select("league", "game_date")
+def missing_dates(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
+    days = archive.read_ledger(spark, archive_root) if archive_root else archived_days(spark, data_dir)
+    ledger = days.select("league", "game_date")
     return boxscores.missing_dates(
         _t(spark, data_dir, "teams"), ledger, SEASON_FIRST_DAY, SEASON_LAST_DAY
     )

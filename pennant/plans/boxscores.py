@@ -318,15 +318,34 @@ def game_outcomes(chosen: DataFrame) -> DataFrame:
         "league", "game_date", F.size("c.games").cast("long").alias("games_that_day"),
         F.explode_outer("c.games").alias("g"),
     ).select("league", "game_date", "games_that_day", "g.*")
+    return _board(days.select("league", "game_date", *_aligned(days), "games_that_day"))
+
+
+def _board(games: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("rainout"), F.lit("rainout"))
         .when(F.col("score1") == F.col("score2"), F.lit("draw"))
         .when(F.col("score1") > F.col("score2"), F.lit("team1_win"))
         .when(F.col("score1") < F.col("score2"), F.lit("team2_win"))
     )
-    cols = ("pos", "stadium", "team1", "score1", "team2", "score2", "pitcher1", "pitcher2")
-    return days.select("league", "game_date", *_aligned(days), outcome.alias("outcome"),
-                       "games_that_day").select("league", "game_date", *cols, "outcome", "games_that_day")
+    return games.select(
+        "league", "game_date", "pos", "stadium", "team1", "score1", "team2", "score2",
+        "pitcher1", "pitcher2", outcome.alias("outcome"), "games_that_day",
+    )
+
+
+def stored_games_per_day(ledger: DataFrame, games: DataFrame) -> DataFrame:
+    """:func:`games_per_day` of an archive's ledger and games."""
+    counts = games.groupBy("league", "game_date").agg(F.count("*").alias("games"))
+    return ledger.join(counts, ["league", "game_date"], "left").select(
+        "league", "game_date", F.coalesce("games", F.lit(0)).cast("long").alias("games")
+    )
+
+
+def stored_game_outcomes(ledger: DataFrame, games: DataFrame) -> DataFrame:
+    """:func:`game_outcomes` of an archive's ledger and games."""
+    days = stored_games_per_day(ledger, games).withColumnRenamed("games", "games_that_day")
+    return _board(days.join(games, ["league", "game_date"], "left"))
 
 
 def games_per_day(chosen: DataFrame) -> DataFrame:

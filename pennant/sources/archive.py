@@ -29,9 +29,11 @@ LEDGER_SCHEMA = T.StructType([
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One row per archived day.  Where runs archived a day at the same time, one of them counts."""
     path = f"{root}/ledger"
     if storage.exists(spark, path):
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+        entries = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+        return entries.groupBy("league", "game_date").agg(F.min("run_id").alias("run_id"))
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
@@ -66,9 +68,9 @@ def update_archive(spark: SparkSession, fetched_pages: DataFrame, root: str) ->
     returned rows all come from the same evaluation.
     """
     run_id = uuid.uuid4().hex
-    ledger = read_ledger(spark, root)
-    recs = page_records(fetched_pages, skip_days=ledger)
-    chosen = choose_archive_pages(recs, ledger).checkpoint()
+    # A first run has no archived days to leave out, so its pages meet no join.
+    archived = read_ledger(spark, root) if storage.exists(spark, f"{root}/ledger") else None
+    chosen = choose_archive_pages(page_records(fetched_pages, skip_days=archived)).checkpoint()
     games = archived_games(chosen)
     if not games.isEmpty():
         # One file per day and run, whatever the number of tasks upstream.

@@ -65,6 +65,27 @@ def test_archive_rerun_changes_nothing(spark, data_root):
     assert spark.read.parquet(f"{root}/ledger").count() == ledger.count()
 
 
+def test_views_give_the_same_rows_from_the_archive(spark, data_root):
+    d, root = f"{data_root}/odd", _fresh(spark)
+    jobs.game_archive_update(spark, d, root)
+    for view in (jobs.match_day_board, jobs.games_on_date, jobs.games_per_day, jobs.missing_dates):
+        parsed, stored = view(spark, d), view(spark, d, archive_root=root)
+        assert parsed.columns == stored.columns
+        assert sorted(map(str, parsed.collect())) == sorted(map(str, stored.collect()))
+
+
+def test_a_day_archived_by_two_runs_shows_once(spark, data_root):
+    d, root = f"{data_root}/odd", _fresh(spark)
+    added = jobs.game_archive_update(spark, d, root).count()
+    # A second run that started before the first had committed.
+    again = archive.read_games(spark, root).withColumn("run_id", F.lit("other-run"))
+    days = archive.read_ledger(spark, root).withColumn("run_id", F.lit("other-run"))
+    again, days = again.checkpoint(), days.checkpoint()
+    sinks.append(again, f"{root}/games", ("game_date",))
+    sinks.append(days, f"{root}/ledger")
+    assert archive.read_games(spark, root).count() == added
+
+
 def test_rank_refresh_publishes_whole_versions(spark, data_root):
     d = f"{data_root}/odd"
     root = _fresh(spark)
