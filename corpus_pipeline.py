@@ -13,7 +13,7 @@ from pennant.llm.labelled import in_fold, training_sample
 from pennant.llm.near_duplicates import link_near_duplicates
 from pennant.llm.packing import pack_documents
 from pennant.llm.quality import fit_quality, score_quality
-from pennant.llm.queries import GOOD_FROM, HELD_OUT, TOXIC_FROM, packed_pieces, table, tokenizer_json
+from pennant.llm.queries import GOOD_FROM, HELD_OUT, TOXIC_FROM, table, tokenizer_json
 from pennant.llm.stored import stored
 from pennant.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -52,8 +52,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences, a row for each piece of a document."""
-    return packed_pieces(pack_documents(docs, tokenizer_json()))
+    """Token sequences, a row with the token ids for each piece of a document."""
+    return pack_documents(docs, tokenizer_json())
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pennant.llm.fingerprints import compare_with_edited, fingerprint_documents, likeness
 from pennant.llm.labelled import training_sample
 from pennant.llm.language import fit_languages, identify_languages
@@ -78,6 +79,13 @@ def test_packing_keeps_every_token_once(spark):
     assert 64 * pieces.sequence_id.nunique() - pieces.length.sum() < 2 * 64  # one padded sequence for each task
 
 
+def test_packed_corpus_holds_the_token_ids(spark):
+    texts = ["one two three", "four  five", None]
+    pieces = corpus_pipeline.pack(spark, spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS), "").collect()
+    encode = encoder(corpus_pipeline.tokenizer_json())
+    assert {r.doc_id: bytes(r.ids) for r in pieces} == {i: encode(t or "") + bytes(4) for i, t in enumerate(texts)}
+
+
 def test_fingerprints_follow_the_share_of_equal_runs(spark):
     rng = np.random.default_rng(5)
     words = [f"w{n}" for n in rng.integers(0, 10**6, 3000)]
