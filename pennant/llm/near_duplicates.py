@@ -6,11 +6,10 @@ equal to their Jaccard similarity.  That halves the hash evaluations of plain
 MinHash.  Values are banded: documents that agree in all values of a band meet
 in a bucket, and a pair that meets is confirmed on the full sets.
 
-Where a bucket is large, its members are compared with the bucket's most
-central documents instead of with each other.  This is enough for the groups:
-if X and Y are alike but Y is unlike the centre P, then X and Y share shingles
-that P lacks, so they also meet in the small buckets that such shingles make,
-where all pairs are compared.
+Where a bucket is large, its members are first compared with the bucket's most
+central documents, which links most of them.  Then all pairs of its members
+that still lie in different groups are compared, in blocks spread over tasks.
+Pairs within a group need no comparison, since they could change nothing.
 """
 
 from __future__ import annotations
@@ -31,9 +30,11 @@ SIMILARITY = 75
 #: A band holds the minima and maxima of two permutations.  A pair at the
 #: threshold misses all of 32 bands with a probability of 5 in a million.
 BANDS = 32
-#: Buckets of up to this many documents compare all pairs; larger ones compare
-#: each document with the central ones.
+#: Buckets of up to this many documents compare all pairs at once; larger ones
+#: compare each document with the central ones first.
 SMALL_BUCKET = 12
+#: Members of a large bucket that a task holds against as many others at once.
+BLOCK_MEMBERS = 1000
 #: Pairs whose signatures agree in less than this share are not compared in
 #: full.  At the threshold that is more than six standard deviations off.
 LEAST_AGREEMENT = 0.5
@@ -123,14 +124,16 @@ def _chosen_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.where("id is not null").select("id", "text", place.alias("bit")).mapInArrow(run, "id long, shingles array<long>")
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a < b) of set classes that meet in a bucket and whose signatures agree well enough."""
+def _buckets(classes: DataFrame) -> DataFrame:
+    """``id, bucket, n`` of the set classes that share a bucket with others."""
     rows = classes.select("id", F.explode("bands").alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = rows.join(sizes, "bucket")
-    small = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+    return rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket").select("id", "bucket", "n")
+
+
+def _candidates(classes: DataFrame, large: DataFrame) -> DataFrame:
+    """Pairs (a < b) of small buckets, and of large ones with their centres, whose signatures agree well enough."""
+    small = _buckets(classes).where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set("id")).alias("ids"))
     # A document's place in the largest buckets tells how central it is to its group.
-    large = shared.where(F.col("n") > SMALL_BUCKET)
     central = large.groupBy("id").agg(F.sum("n").alias("weight"))
     centres = (
         large.join(central, "id").groupBy("bucket")
@@ -151,6 +154,43 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return pairs.mapInArrow(_agreeing, "a long, b long")
 
 
+def _parted_candidates(classes: DataFrame, large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a < b) of large buckets that lie in different groups and whose signatures agree well enough."""
+    members = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parted = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    n_blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
+    blocks = (
+        members.join(parted.select("bucket"), "bucket").join(classes.select("id", "n_shingles", "sketch"), "id")
+        .groupBy("bucket", n_blocks.alias("n_blocks"), F.pmod(F.xxhash64("id"), n_blocks).alias("block"))
+        .agg(F.collect_list(F.struct("id", "component", "n_shingles", "sketch")).alias("members"))
+    )
+    meetings = (
+        blocks.select("bucket", "block", "members", F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("other"))
+        .groupBy("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(F.collect_list("members").alias("sides"))
+    )
+    return meetings.select("sides").mapInArrow(_parted, "a long, b long").distinct()
+
+
+def _parted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def columns(members: pa.StructArray) -> tuple[np.ndarray, ...]:
+        ids, components, sizes, sketches = members.flatten()
+        return np.asarray(ids), np.asarray(components), np.asarray(sizes), np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(ids), -1)
+
+    for batch in batches:
+        for sides in batch.column(0):
+            # A block that meets itself is there once.
+            ids, components, sizes, sketches = columns(sides.values[0].values)
+            others, their_components, their_sizes, their_sketches = columns(sides.values[len(sides.values) - 1].values)
+            for k in range(len(ids)):
+                near = np.flatnonzero(
+                    (their_components != components[k])
+                    & (100 * np.minimum(their_sizes, sizes[k]) >= SIMILARITY * np.maximum(their_sizes, sizes[k])))
+                near = others[near[(their_sketches[near] == sketches[k]).mean(axis=1) >= LEAST_AGREEMENT]]
+                if len(near):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(near, ids[k])), pa.array(np.maximum(near, ids[k]))], names=["a", "b"])
+
+
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
@@ -159,6 +199,20 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(alike))
 
 
+def _compared(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose whole shingle sets are alike enough."""
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return (
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .where(100 * common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    )
+
+
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's shingle count, group and whether it is the one its group keeps.
 
@@ -179,16 +233,15 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = stored(
         signed.where("id is not null and n_shingles > 0").groupBy(*same_set)
         .agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "near-classes")
-    pairs = stored(_candidates(classes), "near-pairs")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(_chosen_sets(texts, compared), "near-sets")
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    links = (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(100 * common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
-    )
-    groups = connected_components(links)
+    large = stored(_buckets(classes).where(F.col("n") > SMALL_BUCKET), "near-buckets")
+    pairs = stored(_candidates(classes, large), "near-pairs")
+    sets = stored(_chosen_sets(texts, _compared(pairs)), "near-sets")
+    groups = connected_components(_links(pairs, sets))
+    parted = stored(_parted_candidates(classes, large, groups), "near-parted-pairs")
+    if not parted.isEmpty():
+        missing = _compared(parted).join(sets, "id", "left_anti")
+        sets = sets.union(stored(_chosen_sets(texts, missing), "near-parted-sets"))
+        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_links(parted, sets)))
     return (
         signed.join(classes.select(*same_set, F.col("id").alias("class")), same_set, "left")
         .join(groups.withColumnRenamed("id", "class"), "class", "left")

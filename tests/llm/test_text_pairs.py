@@ -18,27 +18,45 @@ def _runs(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_groups_equal_those_of_all_pairs(spark):
-    rng = np.random.default_rng(2)
-    texts = [None, "", " \t ", "one two", "One  TWO", "one two three", "same text here for all five", "same text here for all five"]
-    for group in range(12):
-        base = [f"w{rng.integers(10**6)}" for _ in range(120)]
-        texts += [" ".join(_edited(rng, base, share)) for share in [0, 0, 0.01, 0.02, 0.03, 0.05, 0.1] * (8 if group == 0 else 1)]
-    sets, least = [_runs(t) for t in texts], list(range(len(texts)))
+def _groups_of_all_pairs(sets):
+    """Each set's group, named by its first member."""
+    least = list(range(len(sets)))
 
     def root(k):
         return k if least[k] == k else root(least[k])
 
-    for a in range(len(texts)):
+    for a in range(len(sets)):
         for b in range(a):
             common = len(sets[a] & sets[b])
             if common and 100 * common >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 least[high] = low
+    return [root(k) for k in range(len(sets))]
+
+
+def test_groups_equal_those_of_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    texts = [None, "", " \t ", "one two", "One  TWO", "one two three", "same text here for all five", "same text here for all five"]
+    for group in range(12):
+        base = [f"w{rng.integers(10**6)}" for _ in range(120)]
+        texts += [" ".join(_edited(rng, base, share)) for share in [0, 0, 0.01, 0.02, 0.03, 0.05, 0.1] * (8 if group == 0 else 1)]
+    sets = [_runs(t) for t in texts]
+    groups = _groups_of_all_pairs(sets)
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     got = {r.doc_id: r for r in link_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {
-        i: (len(sets[i]), root(i), root(i) == i) for i in range(len(texts))}
+        i: (len(sets[i]), groups[i], groups[i] == i) for i in range(len(texts))}
+
+
+def test_large_group_whose_members_are_unlike_its_centre(spark, monkeypatch):
+    monkeypatch.setattr("pennant.llm.near_duplicates.BLOCK_MEMBERS", 30)
+    rng = np.random.default_rng(8)
+    base, texts = [f"w{n}" for n in range(204)], []
+    for copy in range(200):
+        at = rng.integers(4, 178)
+        texts.append(" ".join(base[:at] + [f"c{copy}x{n}" for n in range(22)] + base[at + 22 :]))
+    got = link_near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(_groups_of_all_pairs([_runs(t) for t in texts])))
 
 
 def test_rows_without_or_with_repeated_ids(spark):
