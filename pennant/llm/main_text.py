@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -39,6 +39,8 @@ _NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|gdpr|popup|modal|nav(?:bar|igation)?|menu|breadcrumbs?"
     r"|side-?bar|footer|header|masthead|comments?|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|login|signup|search|widget|pagination|contentinfo|complementary)(?:$|[\s_-])", re.I)
 _NAMED = -8.0
+#: What such a name costs on a container that holds the page's text, as in "content-with-sidebar".
+_NAMED_WRAPPER = -0.4
 _BIAS, _WORDS, _LINKS = -0.5, 1.5, -5.0
 #: Cost of parting neighbours, and blocks of one parent.
 _NEIGHBOURS, _SIBLINGS = 0.4, 0.3
@@ -46,12 +48,18 @@ _NEIGHBOURS, _SIBLINGS = 0.4, 0.3
 
 @dataclass
 class Block:
-    """A line of text, how much of it is link text, its parent element and what its ancestors say."""
+    """A line of text, how much of it is link text, its parent element and what its ancestors say.
+
+    ``named`` has the ancestors whose names speak of boilerplate, ``article``
+    the outermost article or main element; 0 is none.
+    """
 
     text: str
     links: int
     parent: int
     evidence: float = field(default=0.0)
+    named: tuple[int, ...] = ()
+    article: int = 0
 
     def cost(self) -> float:
         """Above 0: what calling the block boilerplate costs; below 0: what calling it content does."""
@@ -59,20 +67,48 @@ class Block:
         return _BIAS + _WORDS * min(words, 20) / 20 + _LINKS * min(1.0, self.links / len(self.text)) + self.evidence
 
 
-def _evidence(name: str, attributes: str, inherited: float, in_article: bool) -> float:
+def _evidence(name: str, inherited: float, in_article: bool) -> float:
     value = _ELEMENTS.get(name, 0.0) if inherited > _NAMED else 0.0
     if name == "header" and not in_article:
         value = _PAGE_HEADER
-    if attributes and name not in ("html", "body", "article", "main") and any(_NAMES.search(v.strip("\"'")) for _, v in _ATTRIBUTES.findall(attributes)):
-        value += _NAMED
     return inherited + value
 
 
+def _is_named(name: str, attributes: str) -> bool:
+    return bool(attributes) and name not in ("html", "body", "article", "main") and any(
+        _NAMES.search(v.strip("\"'")) for _, v in _ATTRIBUTES.findall(attributes))
+
+
+def _weigh_names(blocks: list[Block], above: dict[int, tuple[int, ...]]) -> None:
+    """Adds what the names of ancestors cost.
+
+    A name rules its container out, unless most of the page's text lies there.
+    Where that includes the longest article, only the containers around the
+    article are spared, and comments beside it are not.  ``above`` has the named
+    ancestors of each outermost article.
+    """
+    articles, containers = Counter(), Counter()
+    for block in blocks:
+        size = len(block.text) - block.links if block.evidence > _NAMED / 2 else 0
+        articles[block.article] += size
+        containers.update(dict.fromkeys(block.named, size))
+    total = sum(articles.values())
+    del articles[0]
+    longest = max(articles, key=articles.__getitem__, default=0)
+    if longest and (not above[longest] or 2 * containers[above[longest][0]] >= total):
+        wrappers = set(above[longest])
+    else:
+        wrappers = {k for k, size in containers.items() if 2 * size > total}
+    for block in blocks:
+        block.evidence += sum(_NAMED_WRAPPER if k in wrappers else _NAMED for k in block.named)
+
+
 def text_blocks(page: str) -> list[Block]:
     """The visible lines of a page, in page order."""
     blocks: list[Block] = []
-    # Name, evidence, number and whether inside an article, of each open element.
-    stack: list[tuple[str, float, int, bool]] = [("", 0.0, 0, False)]
+    # Name, evidence, number, outermost article and named ancestors of each open element.
+    stack: list[tuple[str, float, int, int, tuple[int, ...]]] = [("", 0.0, 0, 0, ())]
+    above_article: dict[int, tuple[int, ...]] = {}
     parts: list[str] = []
     links = count = anchors = 0
 
@@ -81,7 +117,7 @@ def text_blocks(page: str) -> list[Block]:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
             holder = next(e for e in reversed(stack) if e[0] not in _INLINE)
-            blocks.append(Block(text, min(links, len(text)), holder[2], stack[-1][1]))
+            blocks.append(Block(text, min(links, len(text)), holder[2], stack[-1][1], stack[-1][4], stack[-1][3]))
         parts.clear()
         links = 0
 
@@ -125,8 +161,13 @@ def text_blocks(page: str) -> list[Block]:
             count += 1
             anchors += name == "a"
             above = stack[-1]
-            stack.append((name, _evidence(name, tag[3], above[1], above[3]), count, above[3] or name in ("article", "main")))
+            article = above[3] or (count if name in ("article", "main") else 0)
+            if article == count:
+                above_article[count] = above[4]
+            named = (*above[4], count) if _is_named(name, tag[3]) else above[4]
+            stack.append((name, _evidence(name, above[1], above[3] > 0), count, article, named))
     end_block()
+    _weigh_names(blocks, above_article)
     return blocks
 
 

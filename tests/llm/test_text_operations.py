@@ -118,6 +118,21 @@ def test_main_text_without_boilerplate(spark):
     assert got.columns == ["page_id", "text"] and {r.page_id: r.text for r in got.collect()}[2] == ""
 
 
+def test_main_text_in_containers_named_after_boilerplate():
+    # Invented pages.
+    text = "The harbour was rebuilt after the storm, and ships from all over the coast came back within a year."
+    comment = '<div id="comments"><article class="comment"><p>I liked this text about the harbour very much, thank you.</p></article></div>'
+    related = '<div class="related"><article><p>Another text that you may like to read today.</p></article></div>'
+    article = f"<article><h1>Harbour</h1><p>{text}</p><p>{text}</p></article>"
+    want = f"Harbour\n{text}\n{text}"
+    for page in (f'<div class="content-with-sidebar">{article}{comment}</div>{related}', f'<div class="page-header share"><main>{article}</main></div>{comment}',
+                 f"{article}{comment}{related}"):
+        assert main_text(page) == want
+    for page in (f'<div class="has-sidebar"><p>{text}</p><p>{text}</p></div><div class="menu">Home and more</div>', f"<div><p>{text}</p><p>{text}</p></div>{related}",
+                 f'<div class="has-sidebar"><p>{text}</p><p>{text}</p></div>{related}'):
+        assert main_text(page) == f"{text}\n{text}"
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(1)
     for _ in range(40):
