@@ -174,6 +174,14 @@ def account_deletion_batch(spark: SparkSession, data_dir: str, out_dir: str | No
     return sinks.read_published(spark, out, "outcomes")
 
 
+def account_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay signups, deletions and favourite clicks; write and return the final account table."""
+    out = out_dir or run_dir(spark, "account_replay")
+    sinks.publish(spark, out, {"accounts": accounts.replay_accounts(
+        *(_t(spark, data_dir, name) for name in ("account_docs", "signups", "auth_requests", "fav_commands")))})
+    return sinks.read_published(spark, out, "accounts")
+
+
 def login_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.login_audit(
         _t(spark, data_dir, "auth_requests"), _t(spark, data_dir, "account_docs")

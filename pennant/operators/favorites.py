@@ -44,12 +44,17 @@ def item_keys(df: DataFrame) -> DataFrame:
     })
 
 
-def command_summary(commands: DataFrame) -> DataFrame:
+def command_summary(commands: DataFrame, since: DataFrame | None = None) -> DataFrame:
     """Per (user, item): last removal, last add and the first add after the removal.
 
     Returns ``user_id, kind, team, item_no, last_remove, last_add,
     first_add_after``; ``first_add_after`` is the lowest add seq above
     ``last_remove`` (or the lowest add at all when nothing was removed).
+
+    ``since`` (``user_id, created_seq``) names users whose lists began empty at
+    ``created_seq``.  For each of their items that counts as a removal just
+    before it, so earlier commands have no effect.  It is joined to the reduced
+    statistics, never to the commands, of which one user may send a large part.
     """
     keys = list(KEYS)
     # Keys are never null for an effective command; saying so up front lets
@@ -64,6 +69,10 @@ def command_summary(commands: DataFrame) -> DataFrame:
         F.max(F.when(is_add, F.col("seq"))).alias("last_add"),
         F.min(F.when(is_add, F.col("seq"))).alias("first_add"),
     )
+    if since is not None:
+        began = since.select("user_id", (F.col("created_seq") - 1).alias("cleared"))
+        stats = stats.join(began, "user_id", "left").withColumn(
+            "last_remove", F.greatest("last_remove", "cleared")).drop("cleared")
     # Only keys whose first add precedes a later removal that is itself
     # followed by another add need a second look at their adds.
     needs_scan = (

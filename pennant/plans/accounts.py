@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.columns import sha256_hex, strip_ws
-from pennant.operators.favorites import PLAYER_KIND, TEAM_KIND, apply_favorites
+from pennant.operators.favorites import PLAYER_KIND, TEAM_KIND, apply_favorites, command_summary
 
 MIN_PASSWORD_LENGTH = 6
 TEAM_LIST = "my_team"
@@ -102,6 +102,34 @@ def deletion_outcomes(accounts: DataFrame, auth_requests: DataFrame) -> DataFram
     )
 
 
+def replay_accounts(accounts: DataFrame, signups: DataFrame, auth_requests: DataFrame,
+                    fav_commands: DataFrame) -> DataFrame:
+    """The account table after all signups, deletions and favourite clicks in ``seq`` order.
+
+    An id can be deleted and registered again, so an account has lifetimes; only
+    the last one shows at the end.  It begins with the first valid signup after
+    the id's last deletion, or stands since ``accounts`` if the id was never
+    deleted.  Clicks before that signup belong to earlier lifetimes.  At equal
+    ``seq`` a signup comes first, then a deletion, then a click.  Redelivered
+    rows change nothing.  ``created_seq`` is the signup's seq, null for accounts
+    that stand since the start.
+    """
+    deleted = deletions(auth_requests).groupBy("user_id").agg(F.max("seq").alias("deleted_seq"))
+    standing = accounts.join(deleted, "user_id", "left_anti")
+    valid = signups.where(signup_rule().isNull()).select("user_id", "seq", "password")
+    after = valid.join(deleted, "user_id", "left").where(F.col("deleted_seq").isNull() | (F.col("seq") > F.col("deleted_seq")))
+    created = (
+        after.groupBy("user_id").agg(F.min_by(F.struct("seq", sha256_hex("password").alias("digest")), "seq").alias("s"))
+        .join(standing.select("user_id"), "user_id", "left_anti")
+        .select("user_id", F.col("s.digest").alias("digest"), F.col("s.seq").alias("created_seq"))
+    )
+    no_items = {c: F.array().cast(accounts.schema[c].dataType) for c in (TEAM_LIST, PLAYER_LIST)}
+    start = standing.select(*ACCOUNT_COLUMNS, F.lit(None).cast("long").alias("created_seq")).unionByName(
+        created.withColumns(no_items))
+    summary = command_summary(fav_commands, since=created.select("user_id", "created_seq"))
+    return apply_favorites(start, None, summary=summary).select(*ACCOUNT_COLUMNS, "created_seq")
+
+
 def login_audit(auth_requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per login attempt: whether id and password digest both match an account."""
     logins = auth_requests.where(F.col("action") == "login").select("seq", "user_id", "password")
