@@ -62,6 +62,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file written by :func:`write_text`."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def list_names(spark: SparkSession, root: str) -> list[str]:
     """Names of the entries directly under ``root`` (empty if it does not exist)."""
     fs, p = _fs(spark, root)
@@ -95,3 +100,23 @@ def committed_versions(spark: SparkSession, root: str, prefix: str = "v") -> lis
 def latest_version(spark: SparkSession, root: str, prefix: str = "v") -> str | None:
     names = committed_versions(spark, root, prefix)
     return names[-1] if names else None
+
+
+# --- versions written by a stream's micro-batches ---------------------------
+
+def batch_version(batch_id: int) -> str:
+    """A fresh version name for one attempt at a micro-batch; names sort by batch, then time."""
+    return new_version(f"b{batch_id:012d}")
+
+
+def batch_of(version: str) -> int:
+    return int(version[1:].split("-")[0])
+
+
+def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """The newest committed attempt under ``root``, of a batch earlier than ``before`` if given."""
+    for name in reversed(list_names(spark, root)):
+        wanted = name.startswith("b") and (before is None or batch_of(name) < before)
+        if wanted and exists(spark, f"{root}/{name}/{COMMIT_MARKER}"):
+            return name
+    return None

@@ -64,6 +64,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("page_id", _L), ("url", _S), ("fetched_at", _TS), ("http_status", _I),
         ("html", _S),
     ),
+    "relayed_pages": _schema(
+        ("page_id", _L), ("url", _S), ("fetched_at", _TS), ("http_status", _I),
+        ("html", _S), ("arrived_at", _TS),
+    ),
+    "match_requests": _schema(
+        ("seq", _L), ("ts", _TS), ("league", _S), ("button", _S), ("now_date", _S),
+    ),
     "account_docs": _schema(
         ("user_id", _S), ("digest", _S), ("my_team", T.ArrayType(_S)),
         ("my_player", T.ArrayType(PLAYER_ITEM)),

@@ -14,15 +14,20 @@ below the greatest seq seen, adds below that horizon are reduced to their
 minimum, which bounds the state by the lateness window.  Merging is a max and a set union, so a redelivered command
 changes nothing.
 
-Every micro-batch writes the merged summary and the full account snapshot
-into a new folder named after its batch id and commits it with a marker.  A
-retried batch starts again from the previous batch's summary, so it is
-harmless, and the checkpoint lets a restarted query continue without losing
-or repeating a command.  Nothing is overwritten or deleted.
+State and snapshot are split into parts by a hash of the user.  A micro-batch
+reads and writes only the parts of users whose commands it holds, into a new
+folder named after its batch id, and ends with a manifest that names the
+folder of every current part, its own and those it left alone.  A retried
+batch starts again from the previous batch's manifest, so it is harmless, and
+the checkpoint lets a restarted query continue without losing or repeating a
+command.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +40,6 @@ from pennant.sources import storage
 from pennant.sources.tables import SCHEMAS
 
 KEYS = ("user_id", "team", "number")
-SEEN_SCHEMA = T.StructType([T.StructField("max_seq", T.LongType())])
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("team", T.StringType()),
     T.StructField("number", T.StringType()), T.StructField("last_remove", T.LongType()),
@@ -90,51 +94,77 @@ def snapshot_from_summary(accounts: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def _batch_prefix(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+#: Parts that state and snapshot are split into.  Each should fit a task or two; more parts than
+#: users in a micro-batch leave most of them alone.
+PARTS = 32
+_PART = "part"
+_MANIFEST = "manifest.json"
+#: What each part consists of: the accounts it began with, the commands' summary, the snapshot.
+_KINDS = {"accounts": SCHEMAS["account_docs"], "summary": SUMMARY_SCHEMA, "snapshot": SCHEMAS["account_docs"]}
+
+
+def user_part(parts: int):
+    return F.pmod(F.hash("user_id"), F.lit(parts)).alias(_PART)
+
 
+def read_manifest(spark: SparkSession, root: str, version: str) -> dict:
+    """``parts``, ``max_seq`` and, for each kind of data, the version that holds each part."""
+    return json.loads(storage.read_text(spark, f"{root}/{version}/{_MANIFEST}"))
 
-def _committed_batches(spark: SparkSession, root: str) -> list[str]:
-    return [n for n in storage.list_names(spark, root)
-            if n.startswith("b") and storage.exists(spark, f"{root}/{n}/{storage.COMMIT_MARKER}")]
+
+def _read_parts(spark: SparkSession, root: str, held: dict, kind: str, only: Collection[int] | None = None) -> DataFrame:
+    paths = [
+        f"{root}/{version}/{kind}/{_PART}={part}" for part, version in held[kind].items() if only is None or int(part) in only
+    ]
+    return spark.read.schema(_KINDS[kind]).parquet(*paths) if paths else spark.createDataFrame([], _KINDS[kind])
+
+
+def _write_parts(df: DataFrame, parts: int, root: str, version: str, kind: str, held: dict) -> None:
+    """Write ``df`` split by user and note in ``held`` which version holds the parts written."""
+    df.select("*", user_part(parts)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{root}/{version}/{kind}")
+    for name in storage.list_names(df.sparkSession, f"{root}/{version}/{kind}"):
+        if name.startswith(f"{_PART}="):
+            held[kind][name.split("=")[1]] = version
 
 
 def process_batch(spark: SparkSession, accounts: DataFrame, root: str, commands: DataFrame,
-                  batch_id: int, seq_lateness: int | None = None) -> None:
-    """Merge one micro-batch into the summary and write the full snapshot.
-
-    Each attempt writes a new folder named after its batch id and commits it
-    with a marker; the base summary is the newest committed attempt of an
-    earlier batch, so a retried batch starts from the same base.  With
-    ``seq_lateness`` (no command arrives more than that many seq units below
-    the greatest seq seen before it) the summary is compacted.
+                  batch_id: int, seq_lateness: int | None = None, parts: int = PARTS) -> None:
+    """Merge one micro-batch into the parts of its users and publish the new manifest.
+
+    ``accounts`` is read by the first batch only, which splits it into
+    ``parts`` parts; later batches keep that split.  With ``seq_lateness`` (no
+    command arrives more than that many seq units below the greatest seq seen
+    before it) the summary is compacted.
     """
-    earlier = [n for n in _committed_batches(spark, root) if n < _batch_prefix(batch_id)]
-    if earlier:
-        base = f"{root}/{earlier[-1]}"
-        previous = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{base}/summary")
-        seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{base}/seen")
+    before = storage.latest_batch(spark, root, before=batch_id)
+    version = storage.batch_version(batch_id)
+    if before:
+        state = read_manifest(spark, root, before)
     else:
-        previous = spark.createDataFrame([], SUMMARY_SCHEMA)
-        seen = spark.createDataFrame([], SEEN_SCHEMA)
-    # One row: the greatest seq seen so far, including this batch.
-    seen = seen.unionByName(commands.select(F.col("seq").alias("max_seq"))).agg(
-        F.max("max_seq").alias("max_seq")
-    ).checkpoint()
-    horizon = None
-    if seq_lateness is not None:
-        horizon = F.lit(seen.first().max_seq) - F.lit(seq_lateness)
-    summary = merge_summaries(previous, batch_summary(commands), horizon).checkpoint()
-    attempt = f"{root}/{storage.new_version(_batch_prefix(batch_id))}"
-    summary.write.parquet(f"{attempt}/summary")
-    seen.write.parquet(f"{attempt}/seen")
-    snapshot_from_summary(accounts, summary).write.parquet(f"{attempt}/snapshot")
-    storage.commit(spark, attempt)
+        state = {"parts": parts, "max_seq": None, "held": {kind: {} for kind in _KINDS}}
+        _write_parts(accounts.select(*ACCOUNT_COLUMNS), parts, root, version, "accounts", state["held"])
+    parts, held = state["parts"], state["held"]
+    update = batch_summary(commands).checkpoint()
+    # One row for each part with commands: at most as many as there are parts.
+    newest = F.max(F.greatest("last_remove", F.array_max("adds")))
+    touched = {r[0]: r[1] for r in update.groupBy(user_part(parts)).agg(newest).collect()}
+    seen = [seq for seq in (state["max_seq"], *touched.values()) if seq is not None]
+    state["max_seq"] = max(seen, default=None)
+    if touched or not before:
+        changed = set(touched) if before else set(range(parts))
+        horizon = F.lit(state["max_seq"] - seq_lateness) if seq_lateness is not None and seen else None
+        summary = merge_summaries(_read_parts(spark, root, held, "summary", changed), update, horizon)
+        _write_parts(summary, parts, root, version, "summary", held)
+        snapshot = snapshot_from_summary(
+            _read_parts(spark, root, held, "accounts", changed), _read_parts(spark, root, held, "summary", changed))
+        _write_parts(snapshot, parts, root, version, "snapshot", held)
+    storage.write_text(spark, f"{root}/{version}/{_MANIFEST}", json.dumps(state))
+    storage.commit(spark, f"{root}/{version}")
 
 
 def start_favorites_stream(
     spark: SparkSession, accounts: DataFrame, source: str, root: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True, seq_lateness: int | None = None,
+    files_per_batch: int = 1, available_now: bool = True, seq_lateness: int | None = None, parts: int = PARTS,
 ) -> StreamingQuery:
     commands = (
         spark.readStream.schema(SCHEMAS["fav_commands"])
@@ -144,7 +174,7 @@ def start_favorites_stream(
     writer = (
         commands.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(
-            lambda df, batch_id: process_batch(spark, accounts, root, df, batch_id, seq_lateness)
+            lambda df, batch_id: process_batch(spark, accounts, root, df, batch_id, seq_lateness, parts)
         )
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -154,8 +184,8 @@ def start_favorites_stream(
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot of the newest committed micro-batch."""
-    batches = _committed_batches(spark, root)
-    if not batches:
+    """The snapshot that the newest committed micro-batch's manifest names."""
+    version = storage.latest_batch(spark, root)
+    if version is None:
         raise FileNotFoundError(f"no snapshot written under {root}")
-    return spark.read.parquet(f"{root}/{batches[-1]}/snapshot")
+    return _read_parts(spark, root, read_manifest(spark, root, version)["held"], "snapshot")
