@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pennant.functions import columns as C
 from pennant.operators.scaling import first_match as _first_match
 from pennant.operators.scaling import metrics_long, minmax_scale
-from pennant.plans import accounts, boxscores, profiles, rankings, scoreboard, teams
+from pennant.plans import accounts, boxscores, home_page, profiles, rankings, results, scoreboard, teams
 from pennant.plans.pages import boxscore_pages
-from pennant.sources import archive, profile_store, sinks
+from pennant.sources import archive, profile_store, sinks, storage
 from pennant.sources.storage import run_dir
 from pennant.sources.tables import read_table
 
@@ -401,44 +401,87 @@ def missing_dates(spark: SparkSession, data_dir: str, archive_root: str | None =
     )
 
 
+def serve_match_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Answer requests for past days from the archive under ``root``, which first takes in the days it lacks."""
+    root = root or run_dir(spark, "match_archive")
+    requested = results.requested_days(_t(spark, data_dir, "match_requests"))
+    days = requested.where("shown_date is not null").select("league", F.col("shown_date").alias("game_date")).distinct()
+    archive.update_archive(spark, _t(spark, data_dir, "fetched_pages"), root, days)
+    return results.answer_requests(requested, archive.read_ledger(spark, root), archive.read_games(spark, root))
+
+
+def _archive(spark: SparkSession, data_dir: str, archive_root: str | None) -> tuple[DataFrame, DataFrame]:
+    """Games and ledger: stored ones, or those that a first run over all pages would store."""
+    if archive_root:
+        return archive.read_games(spark, archive_root), archive.read_ledger(spark, archive_root)
+    return archive_preview(spark, data_dir)
+
+
+def game_reconciliation(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
+    games, ledger = _archive(spark, data_dir, archive_root)
+    return results.reconcile_games(scoreboard.scoreboard_latest(_t(spark, data_dir, "fetched_pages")), ledger, games)
+
+
+def favorite_team_results(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
+    games, _ = _archive(spark, data_dir, archive_root)
+    newest = sinks.materialize(results.newest_results(_t(spark, data_dir, "teams"), games), "newest_results")
+    snapshot = accounts.apply_team_favorites(_t(spark, data_dir, "account_docs"), _t(spark, data_dir, "fav_commands"))
+    return results.favorite_team_results(snapshot, newest)
+
+
+# --- home page ------------------------------------------------------------------
+
+def home_page_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each league's home page; the store under ``root`` keeps what it shows and parses only newer pages."""
+    root = root or run_dir(spark, "home_page")
+    pages, new, parsed = _t(spark, data_dir, "fetched_pages"), {}, 0
+    held = storage.latest_version(spark, root) is not None
+    for kind in home_page.KINDS:
+        before = [sinks.read_published(spark, root, name) for name in (kind, f"{kind}_without_content")] if held else []
+        new[kind], new[f"{kind}_without_content"], count = home_page.find_newest(pages, kind, *before)
+        parsed += count
+    if parsed or not held:
+        sinks.publish(spark, root, new)
+    return home_page.home_pages(*(sinks.read_published(spark, root, kind) for kind in home_page.KINDS))
+
+
 # --- stored profiles -------------------------------------------------------------
 
-def _refresh(spark, build, bounds_df, keys, job, root):
+def _refresh(spark, build, bounds_df, job, root):
     """Fit bounds once, build the profiles with them and refresh the store."""
     root = root or run_dir(spark, job)
     bounds_df = bounds_df.checkpoint()
     _, stored = profile_store.refresh_store(
-        spark, build(bounds_df), profiles.bounds_fingerprint(bounds_df), keys, f"{root}/profiles"
+        spark, build(bounds_df), profiles.bounds_fingerprint(bounds_df), f"{root}/profiles"
     )
     return stored
 
 
 def team_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store team profiles not stored yet under the current bounds; return all of them."""
+    """Bring the stored team profiles up to date, writing only what changed; return all of them."""
     ts = _t(spark, data_dir, "team_seasons")
-    return _refresh(spark, lambda b: profiles.team_profile(ts, bounds=b), profiles.team_bounds(ts),
-                    ("league", "team", "season"), "team_profiles", root)
+    return _refresh(spark, lambda b: profiles.team_profile(ts, bounds=b), profiles.team_bounds(ts), "team_profiles", root)
 
 
 def pitcher_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None
                             ) -> DataFrame:
     ps = _t(spark, data_dir, "pitcher_seasons")
     return _refresh(spark, lambda b: profiles.pitcher_profile(ps, bounds=b),
-                    profiles.pitcher_bounds(ps), profiles.PLAYER_KEYS, "pitcher_profiles", root)
+                    profiles.pitcher_bounds(ps), "pitcher_profiles", root)
 
 
 def hitter_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None
                            ) -> DataFrame:
     hs = _t(spark, data_dir, "hitter_seasons")
     return _refresh(spark, lambda b: profiles.hitter_profile(hs, bounds=b),
-                    profiles.hitter_bounds(hs), profiles.PLAYER_KEYS, "hitter_profiles", root)
+                    profiles.hitter_bounds(hs), "hitter_profiles", root)
 
 
 def defense_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None
                             ) -> DataFrame:
     fs = _t(spark, data_dir, "fielder_seasons")
     return _refresh(spark, lambda b: profiles.defense_profile(fs, bounds=b),
-                    profiles.defense_bounds(fs), profiles.PLAYER_KEYS, "defense_profiles", root)
+                    profiles.defense_bounds(fs), "defense_profiles", root)
 
 
 # --- rank outputs ----------------------------------------------------------------

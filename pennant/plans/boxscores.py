@@ -46,24 +46,15 @@ def _stadium_expr(t: Column) -> Column:
     return F.when(idx > 0, F.substring(piece, 1, F.char_length(piece) - 1))
 
 
-def _box_pages(fetched_pages: DataFrame, day: Column | None = None,
-               skip_days: DataFrame | None = None) -> DataFrame:
-    """Box score pages, optionally of one game date only or without some league days.
-
-    Both choices are made from the URL, before any HTML is parsed.
-    """
+def _box_pages(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
+    """Box score pages, optionally of one game date only, which the URL tells before any parse."""
     box = boxscore_pages(fetched_pages)
-    if day is not None:
-        box = box.where(F.col("game_date") == day)
-    if skip_days is not None:
-        box = box.join(skip_days.select("league", "game_date"), ["league", "game_date"], "left_anti")
-    return box
+    return box if day is None else box.where(F.col("game_date") == day)
 
 
-def _parsed_boxscores(fetched_pages: DataFrame, day: Column | None = None,
-                      skip_days: DataFrame | None = None) -> DataFrame:
+def _parsed_boxscores(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
     """Box score pages with status 200, parsed into titles and token blocks."""
-    pages = _box_pages(fetched_pages, day, skip_days).where(F.col("http_status") == 200).select(
+    pages = _box_pages(fetched_pages, day).where(F.col("http_status") == 200).select(
         "page_id", "league", "game_date", "fetched_at", "html"
     )
     parsed = parse_boxscores(pages)
@@ -143,24 +134,21 @@ def _page_records(p: DataFrame) -> DataFrame:
     )
 
 
-def _failed_pages(fetched_pages: DataFrame, day: Column | None = None,
-                  skip_days: DataFrame | None = None) -> DataFrame:
-    return _box_pages(fetched_pages, day, skip_days).where(F.col("http_status") != 200).select(
+def _failed_pages(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
+    return _box_pages(fetched_pages, day).where(F.col("http_status") != 200).select(
         "page_id", "league", "game_date", "fetched_at",
         F.array().cast(RECORD_TYPE).alias("records"), F.lit("http_status").alias("error"),
     )
 
 
-def page_records(fetched_pages: DataFrame, day: Column | None = None,
-                 skip_days: DataFrame | None = None) -> DataFrame:
+def page_records(fetched_pages: DataFrame, day: Column | None = None) -> DataFrame:
     """Every box score page with its records array and page-level error.
 
-    ``day`` keeps only the pages of one game date and ``skip_days`` drops the
-    pages of (league, game_date) pairs already archived; both are decided from
-    the URL, so the dropped pages are never parsed.
+    ``day`` keeps only the pages of one game date, by their URL, so the others
+    are never parsed.
     """
-    return _page_records(_parsed_boxscores(fetched_pages, day, skip_days)).unionByName(
-        _failed_pages(fetched_pages, day, skip_days)
+    return _page_records(_parsed_boxscores(fetched_pages, day)).unionByName(
+        _failed_pages(fetched_pages, day)
     )
 
 
@@ -245,7 +233,7 @@ _GAME = (
 )
 
 
-def _decoded_pages(pages: DataFrame) -> DataFrame:
+def decode_pages(pages: DataFrame) -> DataFrame:
     """Page records decoded in place; ``ok`` when the page and all records are clean."""
     def decode(r: Column) -> Column:
         d = decode_tokens(r["tokens"])
@@ -273,8 +261,12 @@ def choose_archive_pages(page_recs: DataFrame, ledger: DataFrame | None = None)
     pages = page_recs.where(F.col("game_date").isNotNull())
     if ledger is not None:
         pages = pages.join(ledger.select("league", "game_date"), ["league", "game_date"], "left_anti")
-    clean = _decoded_pages(pages).where("ok")
-    return clean.groupBy("league", "game_date").agg(
+    return newest_clean_pages(decode_pages(pages))
+
+
+def newest_clean_pages(decoded: DataFrame) -> DataFrame:
+    """The newest page of each (league, date) among the pages that decoded without an error."""
+    return decoded.where("ok").groupBy("league", "game_date").agg(
         F.max_by(F.struct("page_id", "games"), F.struct("fetched_at", "page_id")).alias("c")
     )
 

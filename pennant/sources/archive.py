@@ -7,6 +7,9 @@ ledger names, so a run that stopped midway leaves nothing visible: its days
 stay out of the ledger, the next run archives them again, and the orphaned
 files of the stopped run are never read.  Nothing is overwritten or renamed,
 which keeps the commit cheap on object stores.
+
+Pages that did not parse cleanly are noted by id, so that no run parses a page
+twice: a failed day is tried again when a new page of it has arrived.
 """
 
 from __future__ import annotations
@@ -17,15 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pennant.plans.boxscores import (
-    ARCHIVE_COLUMNS, archived_games, choose_archive_pages, page_records,
-)
+from pennant.plans.boxscores import ARCHIVE_COLUMNS, archived_games, decode_pages, newest_clean_pages, page_records
+from pennant.plans.pages import boxscore_pages
 from pennant.sources import sinks, storage
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("league", T.StringType()), T.StructField("game_date", T.DateType()),
     T.StructField("run_id", T.StringType()),
 ])
+REJECTED_SCHEMA = T.StructType([T.StructField("page_id", T.LongType())])
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -59,24 +62,50 @@ def archived_games_schema() -> T.StructType:
     ])
 
 
-def update_archive(spark: SparkSession, fetched_pages: DataFrame, root: str) -> DataFrame:
+def _pages_to_parse(spark: SparkSession, fetched_pages: DataFrame, root: str, days: DataFrame | None) -> DataFrame | None:
+    """Ids of the pages of ``days`` (or all) that are not archived or rejected yet; None for all pages.
+
+    Decided from page ids and URLs alone, so no page text moves.
+    """
+    ledger, rejected = f"{root}/ledger", f"{root}/rejected"
+    keys = boxscore_pages(fetched_pages).where("game_date is not null").select("page_id", "league", "game_date")
+    known = [storage.exists(spark, path) for path in (ledger, rejected)]
+    if days is None and not any(known):
+        return None
+    if days is not None:
+        keys = keys.join(days, ["league", "game_date"], "left_semi")
+    if known[0]:
+        keys = keys.join(read_ledger(spark, root), ["league", "game_date"], "left_anti")
+    if known[1]:
+        keys = keys.join(spark.read.schema(REJECTED_SCHEMA).parquet(rejected), "page_id", "left_anti")
+    return sinks.materialize(keys.select("page_id"), "archive_pages")
+
+
+def update_archive(spark: SparkSession, fetched_pages: DataFrame, root: str, days: DataFrame | None = None) -> DataFrame:
     """Archive every league day missing from the ledger; return the games added.
 
-    Pages of days already in the ledger are dropped by their URL before the
-    parse, so a rerun parses nothing it archived before.  The chosen pages are
-    checkpointed once so that the games written, the ledger entries and the
-    returned rows all come from the same evaluation.
+    ``days`` (``league, game_date``) limits the run to those days.  A page is
+    parsed in one run only.  The parsed pages are checkpointed once so that the
+    games written, the ledger entries and the returned rows all come from the
+    same evaluation.
     """
     run_id = uuid.uuid4().hex
-    # A first run has no archived days to leave out, so its pages meet no join.
-    archived = read_ledger(spark, root) if storage.exists(spark, f"{root}/ledger") else None
-    chosen = choose_archive_pages(page_records(fetched_pages, skip_days=archived)).checkpoint()
+    wanted = _pages_to_parse(spark, fetched_pages, root, days)
+    if wanted is not None:
+        if wanted.isEmpty():
+            return spark.createDataFrame([], archived_games_schema())
+        fetched_pages = fetched_pages.join(wanted, "page_id", "left_semi")
+    decoded = decode_pages(page_records(fetched_pages).where("game_date is not null")).checkpoint()
+    chosen = newest_clean_pages(decoded).checkpoint()
     games = archived_games(chosen)
     if not games.isEmpty():
         # One file per day and run, whatever the number of tasks upstream.
         tagged = games.withColumn("run_id", F.lit(run_id)).repartition("game_date")
         sinks.append(tagged, f"{root}/games", ("game_date",))
-    days = chosen.select("league", "game_date", F.lit(run_id).alias("run_id"))
-    if not days.isEmpty():
-        sinks.append(days, f"{root}/ledger")
+    rejected = decoded.where("not ok").select("page_id")
+    if not rejected.isEmpty():
+        sinks.append(rejected, f"{root}/rejected")
+    archived = chosen.select("league", "game_date", F.lit(run_id).alias("run_id"))
+    if not archived.isEmpty():
+        sinks.append(archived, f"{root}/ledger")
     return games.select(*ARCHIVE_COLUMNS)

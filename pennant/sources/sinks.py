@@ -56,3 +56,16 @@ def read_published(spark, root: str, name: str = "data") -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
     return spark.read.parquet(f"{root}/{version}/{name}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as written to a new shared folder.
+
+    Plans that read it know its size, so a small side is broadcast and a large
+    table it is joined with stays where it is.
+    """
+    from pennant.sources.storage import run_dir
+
+    path = run_dir(df.sparkSession, name)
+    write_new(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

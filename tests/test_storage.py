@@ -23,7 +23,7 @@ def test_profile_store_refresh(spark, data_root):
     def refresh(data):
         counts, computed = profile_store.refresh_store(
             spark, profiles.team_profile(data),
-            profiles.bounds_fingerprint(profiles.team_bounds(data)), ("league", "team", "season"), path,
+            profiles.bounds_fingerprint(profiles.team_bounds(data)), path,
         )
         expected = profiles.team_profile(data)
         assert computed.select(*expected.columns).exceptAll(expected).count() == 0
@@ -155,13 +155,38 @@ def _season(row_id, team, wins, league="007"):
     return (row_id, 2020, team, league, 10, wins, 10 - wins, 0, 0.2 + wins / 100, wins / 10, 0.7, 5, 4.0 + wins / 10, 1.2, 40, 40, 9, 9, 9)
 
 
+TEAM_SEASONS = (
+    "row_id long, season int, team string, league string, games int, wins int, losses int, draws int, avg double, wpct double, "
+    "ops double, sv int, era double, whip double, runs int, runs_allowed int, hr int, sb int, errors int"
+)
+
+
+def test_stored_profiles_follow_corrections_and_removals(spark, tmp_path):
+    """Teams inside the bounds are corrected, removed and come back; a league disappears."""
+    low, high, other = _season(1, "a", 2), _season(2, "b", 8), _season(9, "z", 5, league="008")
+    versions = [
+        [low, high, _season(3, "c", 4), _season(4, "d", 5), other],
+        [low, high, _season(3, "c", 6), other],  # c corrected, d removed
+        [low, high, _season(3, "c", 6), _season(4, "d", 5)],  # d is back, the other league gone
+    ]
+    for k, data in enumerate(versions):
+        folder = str(tmp_path / str(k))
+        spark.createDataFrame(data, TEAM_SEASONS).write.parquet(f"{folder}/team_seasons.parquet")
+        got = jobs.team_profile_refresh(spark, folder, root=str(tmp_path / "store"))
+        stored = profile_store.read_store(spark, str(tmp_path / "store/profiles")).select(*got.columns)
+        want = {tuple(r) for r in jobs.team_profile(spark, folder).collect()}
+        assert {tuple(r) for r in stored.collect()} == want == {tuple(r) for r in got.collect()}
+        assert stored.count() == len(want)
+    runs = spark.read.parquet(str(tmp_path / "store/profiles/rows")).groupBy("run_id").count().orderBy("run_id").collect()
+    assert runs[0]["count"] == 5 * 6 and all(r["count"] < 2 * 6 + 1 for r in runs[1:])
+
+
 def test_stored_team_profiles_follow_the_league_means(spark, tmp_path):
     """A team inside the bounds moves the league's mean but not its bounds."""
     rows = [_season(1, "a", 2), _season(2, "b", 8), _season(3, "c", 4)]
-    schema = "row_id long, season int, team string, league string, games int, wins int, losses int, draws int, avg double, wpct double, ops double, sv int, era double, whip double, runs int, runs_allowed int, hr int, sb int, errors int"
     for k, data in enumerate((rows, [*rows, _season(4, "d", 7)])):
         folder = str(tmp_path / str(k))
-        spark.createDataFrame(data, schema).write.parquet(f"{folder}/team_seasons.parquet")
+        spark.createDataFrame(data, TEAM_SEASONS).write.parquet(f"{folder}/team_seasons.parquet")
         for _ in range(2):
             got = jobs.team_profile_refresh(spark, folder, root=str(tmp_path / "store"))
             stored = profile_store.read_store(spark, str(tmp_path / "store/profiles")).select(*got.columns)
