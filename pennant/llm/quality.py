@@ -85,7 +85,7 @@ def _descend(rows: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray
     return weights
 
 
-def _curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
+def fit_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     """Slope and shift of the logistic curve that fits the labels best (Newton's method)."""
     x, beta = np.stack([margins, np.ones(len(margins))], axis=1), np.zeros(2)
     for _ in range(30):
@@ -111,7 +111,7 @@ def fit_quality(sample: pd.DataFrame) -> QualityModel:
     chosen = np.flatnonzero(fits)
     weights = _descend([rows[i] for i in chosen], [scaled[i] for i in chosen], 2 * good[chosen] - 1)
     model = QualityModel(weights * ratio, ratio**2, 1.0, 0.0)
-    model.slope, model.shift = _curve(np.array([model.margin(r) for r in rows])[~fits], good[~fits])
+    model.slope, model.shift = fit_curve(np.array([model.margin(r) for r in rows])[~fits], good[~fits])
     return model
 
 

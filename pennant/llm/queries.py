@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pennant.llm.decontamination import find_benchmark_copies
 from pennant.llm.fingerprints import compare_with_edited
 from pennant.llm.labelled import in_fold, training_sample
 from pennant.llm.language import fit_languages, identify_languages
+from pennant.llm.lexical_search import search
 from pennant.llm.licenses import find_licenses
 from pennant.llm.main_text import extract_main_text
 from pennant.llm.near_duplicates import link_near_duplicates
 from pennant.llm.packing import pack_documents
 from pennant.llm.quality import fit_quality, score_quality
+from pennant.llm.secret_scan import KINDS, LEARNED, find_secrets, fit_secrets, invented_findings, sample_findings
 from pennant.llm.toxicity import fit_toxicity, score_toxicity
+from pennant.llm.vector_codes import compress_vectors, with_label_errors
 from pennant.llm.warc import read_archives, write_archives
 from pennant.sources.storage import run_dir
 
@@ -112,3 +116,26 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     texts = extract_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code and how far the code is off."""
+    coded = with_label_errors(compress_vectors(table(spark, data_dir, "embeddings")))
+    return coded.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of all secrets in each document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    findings = pd.concat([sample_findings(docs), invented_findings(5000)]).sample(frac=1, random_state=1)
+    found = find_secrets(docs, fit_secrets(findings))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    by_rule = F.filter("secrets", lambda s: s["kind"] != LEARNED)
+    return found.select(
+        "doc_id", *(count(kind) for kind in KINDS if kind != LEARNED), F.sha2(written(by_rule), 256).alias("base_sha256"), written("secrets").alias("spans"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
