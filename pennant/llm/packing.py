@@ -15,6 +15,7 @@ import json
 import re
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 WINDOW = 1024
 #: A block is packed when its rests hold this many tokens.
 BLOCK_TOKENS = 1 << 21
-#: Words whose ids a task remembers; beyond it starts afresh, which changes no result.
+#: Words whose ids a Python worker remembers; beyond it starts afresh, which changes no result.
 REMEMBERED_WORDS = 800_000
 
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -43,6 +44,7 @@ def _byte_ranks(model: dict) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte_of for c in token)}
 
 
+@lru_cache(maxsize=1)  # kept by a Python worker from task to task, with the words it has met
 def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """A function from a text to its ids, four little-endian bytes each.
 

@@ -41,11 +41,14 @@ def feature_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         hashes, begins, ends, first = words(data, bounds)
         again = np.zeros(len(hashes), np.uint64)
         again[1:] = hashes[1:] == hashes[:-1]
+        again[first[:-1][np.diff(first) > 0]] = 0  # a text's first word follows none
         shapes = (classes[data[begins]] << np.uint64(10)) + (classes[data[ends - 1]] << np.uint64(1)) + again
         made = [hashes]
         run = np.zeros(len(hashes), np.uint64)
-        for size in range(SHAPE_RUN):  # runs end at their word; each text's first ones also see the text before
-            run = np.concatenate([np.zeros(size, np.uint64), shapes[: len(shapes) - size]]) + run * np.uint64(1000003)
+        for size in range(SHAPE_RUN):  # runs end at their word; those that begin in the text before are left out below
+            earlier = np.zeros(len(shapes), np.uint64)
+            earlier[size:] = shapes[: max(len(shapes) - size, 0)]
+            run = earlier + run * np.uint64(1000003)
             made.append(mix(run + np.uint64(size + 1)))
         every = np.stack([(h >> np.uint64(20)) & np.uint64(FEATURES - 1) for h in made]).astype(np.int64)
         for a, b in zip(first[:-1], first[1:]):
