@@ -4,21 +4,25 @@ Every permutation of a document's shingles gives two signature values, its
 minimum and its maximum, which agree between two documents with a probability
 equal to their Jaccard similarity.  That halves the hash evaluations of plain
 MinHash.  Values are banded: documents that agree in all values of a band meet
-in a bucket, and a pair that meets is confirmed on the full sets.
-
-Where a bucket is large, its members are first compared with the bucket's most
-central documents, which links most of them.  Then all pairs of its members
-that still lie in different groups are compared, in blocks spread over tasks.
-Pairs within a group need no comparison, since they could change nothing.
+in a bucket.
+
+Documents that buckets connect form a family, and only members of one family
+can be linked.  A task gets a family's shingle sets, counts the common shingles
+of all its members at once and puts out its groups: a row for each member,
+never one for each pair.  A family too large for a task is dealt over several
+blocks, each with the family's most central members, which connects most of it.
+Only members that are still apart from the family's main group then meet all
+others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from pennant.llm.components import connected_components
 from pennant.llm.stored import stored
@@ -30,18 +34,12 @@ SIMILARITY = 75
 #: A band holds the minima and maxima of two permutations.  A pair at the
 #: threshold misses all of 32 bands with a probability of 5 in a million.
 BANDS = 32
-#: Buckets of up to this many documents compare all pairs at once; larger ones
-#: compare each document with the central ones first.
-SMALL_BUCKET = 12
-#: Members of a large bucket that a task holds against as many others at once.
-BLOCK_MEMBERS = 1000
-#: Pairs whose signatures agree in less than this share are not compared in
-#: full.  At the threshold that is more than six standard deviations off.
-LEAST_AGREEMENT = 0.5
-#: Bits of the filter that tells which texts are compared in full (8 MB).
-FILTER_BITS = 1 << 26
-#: Bytes in each of the bitmaps that Spark's bitmap functions build.
-_PART_BYTES = 4096
+#: Members of a family, and their shingles, that a task compares at once.
+BLOCK_MEMBERS, BLOCK_SHINGLES = 3000, 1 << 22
+#: Most central members of a large family, which all of its blocks have in common.
+CENTRES = 20
+#: Shingles that more members than this hold are counted by matrix products of so many columns.
+_FREQUENT, _COLUMNS = 8, 2048
 
 _PERMUTATIONS = 2 * BANDS
 _KEYS = np.random.default_rng(7).integers(0, 1 << 63, (2, _PERMUTATIONS), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,135 +80,139 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = mix(keys + values[:, k::4] + np.arange(BANDS, dtype=np.uint64))
             bands = np.full(n + 1, 0, np.int32)
             bands[full + 1] = BANDS
-            sketches = (values >> np.uint64(40)).astype(np.uint8)
-            rows = np.full(n, None, object)
-            for row, t in enumerate(full):
-                rows[t] = sketches[row].tobytes()
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(start, n), pa.array(sizes), pa.array(sums), pa.array(mixed),
                 pa.ListArray.from_arrays(pa.array(np.cumsum(bands, dtype=np.int32)), pa.array(keys.ravel().view(np.int64))),
-                pa.array(rows, pa.binary()),
-            ], names=["id", "n_shingles", "sum_a", "sum_b", "bands", "sketch"])
-
-
-def _chosen_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id, shingles`` of the documents with the given ids, and of a few others.
-
-    The ids travel to the texts as a bitmap of their hashes, of a fixed size,
-    so that texts are not shuffled.
-    """
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    # The bitmap functions count from 1.
-    rows = ids.groupBy(F.bitmap_bucket_number(place + 1).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in rows:
-        start = (row["part"] - 1) * _PART_BYTES
-        bits[start : start + _PART_BYTES] = np.frombuffer(bytes(row["bits"]), np.uint8)
-    bitmap = texts.sparkSession.sparkContext.broadcast(bits)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = np.asarray(batch.column(2))
-            batch = batch.filter(pa.array((bitmap.value[at >> 3] >> (at & 7) & 1).astype(bool)))
-            for start, stop in slices(batch.column(1)):
-                runs, bounds = _sets(batch.column(1).slice(start, stop - start))
-                own = [np.unique(runs[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-                ends = np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(start, stop - start),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(own).view(np.int64))),
-                ], names=["id", "shingles"])
-
-    return texts.where("id is not null").select("id", "text", place.alias("bit")).mapInArrow(run, "id long, shingles array<long>")
-
-
-def _buckets(classes: DataFrame) -> DataFrame:
-    """``id, bucket, n`` of the set classes that share a bucket with others."""
-    rows = classes.select("id", F.explode("bands").alias("bucket"))
-    return rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket").select("id", "bucket", "n")
+            ], names=["id", "n_shingles", "sum_a", "sum_b", "bands"])
 
 
-def _candidates(classes: DataFrame, large: DataFrame) -> DataFrame:
-    """Pairs (a < b) of small buckets, and of large ones with their centres, whose signatures agree well enough."""
-    small = _buckets(classes).where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set("id")).alias("ids"))
-    # A document's place in the largest buckets tells how central it is to its group.
-    central = large.groupBy("id").agg(F.sum("n").alias("weight"))
-    centres = (
-        large.join(central, "id").groupBy("bucket")
-        .agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("centre"), F.min("id").alias("least"))
-    )
-    pairs = (
-        small.select(F.posexplode("ids").alias("place", "a"), "ids")
-        .select("a", F.explode(F.expr("slice(ids, place + 2, size(ids))")).alias("b"))
-        .union(
-            large.join(centres, "bucket").select("id", F.explode(F.array("centre", "least")).alias("other"))
-            .where("id <> other").select(F.least("id", "other"), F.greatest("id", "other"))
-        )
-        .distinct()
-    )
-    sketch = lambda side: classes.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n_shingles").alias(f"n_{side}"))
-    pairs = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
-    pairs = pairs.where(100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
-    return pairs.mapInArrow(_agreeing, "a long, b long")
-
-
-def _parted_candidates(classes: DataFrame, large: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a < b) of large buckets that lie in different groups and whose signatures agree well enough."""
-    members = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parted = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    n_blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
-    blocks = (
-        members.join(parted.select("bucket"), "bucket").join(classes.select("id", "n_shingles", "sketch"), "id")
-        .groupBy("bucket", n_blocks.alias("n_blocks"), F.pmod(F.xxhash64("id"), n_blocks).alias("block"))
-        .agg(F.collect_list(F.struct("id", "component", "n_shingles", "sketch")).alias("members"))
-    )
-    meetings = (
-        blocks.select("bucket", "block", "members", F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("other"))
-        .groupBy("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .agg(F.collect_list("members").alias("sides"))
-    )
-    return meetings.select("sides").mapInArrow(_parted, "a long, b long").distinct()
-
-
-def _parted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def columns(members: pa.StructArray) -> tuple[np.ndarray, ...]:
-        ids, components, sizes, sketches = members.flatten()
-        return np.asarray(ids), np.asarray(components), np.asarray(sizes), np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(ids), -1)
-
+def _member_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each member; rows that have its id but another text are left out."""
     for batch in batches:
-        for sides in batch.column(0):
-            # A block that meets itself is there once.
-            ids, components, sizes, sketches = columns(sides.values[0].values)
-            others, their_components, their_sizes, their_sketches = columns(sides.values[len(sides.values) - 1].values)
-            for k in range(len(ids)):
-                near = np.flatnonzero(
-                    (their_components != components[k])
-                    & (100 * np.minimum(their_sizes, sizes[k]) >= SIMILARITY * np.maximum(their_sizes, sizes[k])))
-                near = others[near[(their_sketches[near] == sketches[k]).mean(axis=1) >= LEAST_AGREEMENT]]
-                if len(near):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(near, ids[k])), pa.array(np.maximum(near, ids[k]))], names=["a", "b"])
-
-
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.asarray(batch.column("sum_a"))
+        for start, stop in slices(batch.column("text")):
+            runs, bounds = _sets(batch.column("text").slice(start, stop - start))
+            own = [np.unique(runs[a:b]) for a, b in pairwise(bounds)]
+            same = np.array([len(x) > 0 and x.sum().astype(np.int64) == s for x, s in zip(own, sums[start:stop])])
+            kept = [x for x, s in zip(own, same) if s]
+            ends = np.cumsum([0, *map(len, kept)]).astype(np.int32)
+            members = batch.select(["id", "family", "n_blocks"]).slice(start, stop - start).filter(pa.array(same))
+            values = np.concatenate([np.zeros(0, np.uint64), *kept]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*members.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
+                                             names=["id", "family", "n_blocks", "shingles"])
+
+
+def common_shingles(values: np.ndarray, owner: np.ndarray, members: int) -> np.ndarray:
+    """How many shingles each two members share; each member's values are distinct."""
+    common = np.zeros((members, members), np.float32)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    held = np.diff(np.append(first, len(values)))
+    place = np.repeat(np.arange(len(first)), held)
+    rare = (held <= _FREQUENT)[place]
+    for apart in range(1, min(_FREQUENT, members)):
+        pairs = np.flatnonzero((place[apart:] == place[:-apart]) & rare[apart:])
+        np.add.at(common, (owner[pairs], owner[pairs + apart]), 1)
+    common += common.T
+    column = np.cumsum(held > _FREQUENT) - 1
+    place, owner = column[place[~rare]], owner[~rare]  # in order of the columns
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(place, [start, start + _COLUMNS]))
+        holds = np.zeros((members, _COLUMNS), np.float32)
+        holds[owner[part], place[part] - start] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _groups(ids: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Members that links connect to one with a smaller id, and the smallest such id."""
+    common = common_shingles(values, np.repeat(np.arange(len(ids)), sizes), len(ids))
+    links = np.zeros(common.shape, bool)
+    for k in range(len(ids)):
+        row = common[k].astype(np.int64)
+        links[k] = 100 * row >= SIMILARITY * (sizes[k] + sizes - row)
+    group = np.full(len(ids), -1)
+    for k in range(len(ids)):
+        if group[k] < 0:
+            reached = np.array([k])
+            while len(reached):
+                group[reached] = k
+                reached = np.flatnonzero(links[reached].any(0) & (group < 0))
+    moved = np.flatnonzero(group != np.arange(len(ids)))
+    return ids[moved], ids[group[moved]]
+
+
+def _connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The groups of each block; the rows of a block follow each other."""
+    def finish(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(parts).combine_chunks()
+        ids, rows = np.unique(np.asarray(block["id"]), return_index=True)  # central members may be there twice
+        if len(ids) > 1:
+            lists = block["shingles"].take(pa.array(rows)).combine_chunks()
+            lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+            a, b = _groups(ids, np.asarray(lists.flatten()), np.diff(np.asarray(lists.offsets)))
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["id", "component"])
+
+    held: list[pa.RecordBatch] = []
+    last = None
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
-        if len(batch):
-            alike = (a == b).mean(axis=1) >= LEAST_AGREEMENT
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
+        keys = np.stack([np.asarray(batch.column("family")), np.asarray(batch.column("block"))], axis=1)
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+            if stop > start:
+                if held and tuple(keys[start]) != last:
+                    yield from finish(held)
+                    held = []
+                held.append(batch.slice(start, stop - start))
+                last = tuple(keys[start])
+    if held:
+        yield from finish(held)
 
 
-def _compared(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _linked(blocks: DataFrame) -> DataFrame:
+    """``id, component`` of the members that are linked to one with a smaller id in their ``family, block``."""
+    dealt = blocks.select("family", F.col("block").cast("long").alias("block"), "id", "shingles")
+    return dealt.repartition("family", "block").sortWithinPartitions("family", "block").mapInArrow(_connected, "id long, component long")
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose whole shingle sets are alike enough."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(100 * common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
-    )
+def _with_heads(groups: DataFrame) -> DataFrame:
+    """``groups`` and a row for each smallest member, which names the group."""
+    return groups.union(groups.select(F.col("component").alias("id"), "component").distinct())
+
+
+def _meetings(classes: DataFrame) -> DataFrame:
+    """``id, least, n``: for each bucket with several texts, all of them beside the smallest one and their number."""
+    rows = classes.select("id", F.explode("bands").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    return rows.join(shared, "bucket").groupBy("id", "least").agg(F.sum("n").alias("n"))
+
+
+def _large_families(sets: DataFrame, meetings: DataFrame) -> DataFrame:
+    """``id, component`` of the members of families that are dealt over several blocks."""
+    own = F.pmod(F.xxhash64("id"), F.col("n_blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
+    # Texts that meet many others are close to the middle of their family.
+    weight = meetings.groupBy("id").agg(F.sum("n").alias("weight"))
+    place = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("weight"), "id"))
+    central = sets.select("id", "family").join(weight, "id").withColumn("place", place).where(F.col("place") <= CENTRES).select("id")
+    dealt = sets.withColumn("block", own).unionByName(sets.join(central, "id", "left_semi").withColumn("block", every))
+    groups = stored(connected_components(_linked(dealt).toDF("a", "b")), "near-large-groups")
+    # Whoever is not in its family's largest group meets all other members.
+    named = sets.select("id", "family").join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
+    main = named.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    apart = named.join(main, "family").where("component <> main").select("id")
+    apart = stored(sets.join(apart, "id", "left_semi"), "near-apart")
+    sides = apart.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES)).alias("n_sides"))
+    block = lambda side: F.col("n_sides") * F.col("part") + side
+    all_sides = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_sides") - 1)).alias("side")
+    others = sets.join(sides, "family").withColumn("part", own).select("*", all_sides).withColumn("block", block(F.col("side")))
+    moved = apart.join(sides, "family").withColumn("part", every).withColumn("block", block(F.pmod(F.xxhash64("id"), F.col("n_sides"))))
+    columns = ["family", "block", "id", "shingles"]
+    found = _linked(others.select(columns).union(moved.select(columns)))
+    return connected_components(groups.union(found).toDF("a", "b"))
 
 
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -227,21 +229,23 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     with other texts each belong to the group of their text.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = stored(texts.mapInArrow(
-        _signatures, "id long, n_shingles long, sum_a long, sum_b long, bands array<long>, sketch binary"), "near-signatures")
+    signed = stored(texts.mapInArrow(_signatures, "id long, n_shingles long, sum_a long, sum_b long, bands array<long>"), "near-signatures")
     same_set = ["n_shingles", "sum_a", "sum_b"]
     classes = stored(
-        signed.where("id is not null and n_shingles > 0").groupBy(*same_set)
-        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "near-classes")
-    large = stored(_buckets(classes).where(F.col("n") > SMALL_BUCKET), "near-buckets")
-    pairs = stored(_candidates(classes, large), "near-pairs")
-    sets = stored(_chosen_sets(texts, _compared(pairs)), "near-sets")
-    groups = connected_components(_links(pairs, sets))
-    parted = stored(_parted_candidates(classes, large, groups), "near-parted-pairs")
-    if not parted.isEmpty():
-        missing = _compared(parted).join(sets, "id", "left_anti")
-        sets = sets.union(stored(_chosen_sets(texts, missing), "near-parted-sets"))
-        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_links(parted, sets)))
+        signed.where("id is not null and n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "near-classes")
+    meetings = stored(_meetings(classes), "near-meetings")
+    families = stored(_with_heads(connected_components(meetings.select(F.col("id").alias("a"), F.col("least").alias("b")))), "near-families")
+    members = families.withColumnRenamed("component", "family").join(classes.select("id", "n_shingles", "sum_a"), "id")
+    blocks = members.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks"))
+    members = stored(members.join(blocks, "family").select("id", "family", "n_blocks", "sum_a"), "near-members")
+    sets = stored(
+        texts.join(members, "id").select("id", "family", "n_blocks", "sum_a", "text")
+        .mapInArrow(_member_sets, "id long, family long, n_blocks long, shingles array<long>"), "near-sets")
+    groups = _linked(sets.where("n_blocks = 1").withColumn("block", F.lit(0)))
+    if not members.where("n_blocks > 1").isEmpty():
+        groups = groups.union(_large_families(sets.where("n_blocks > 1"), meetings))
+    groups = stored(groups, "near-groups")
     return (
         signed.join(classes.select(*same_set, F.col("id").alias("class")), same_set, "left")
         .join(groups.withColumnRenamed("id", "class"), "class", "left")
