@@ -158,10 +158,10 @@ def sample_findings(docs: DataFrame, text_col: str = "text", documents: int = 30
                 rows += [(*surroundings(text, *run), int(known)) for run, known in zip(runs, covered(runs, rule_spans(text)))]
             yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["before", "run", "after", "label"]), schema=_FINDING_TYPE, preserve_index=False)
 
-    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("at")).where("text is not null")
-    # Hashes are uniform: those below this share of their range belong to about that many documents.
-    share = min(documents / max(texts.count(), 1), 1.0)
-    chosen = texts.where(F.col("at") <= int((2 * share - 1) * (2**63 - 1))).select("text")
+    texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
+    # Hashes are uniform: this share of their values belongs to about that many documents.
+    share = documents / max(texts.count(), 1)
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
     return chosen.mapInArrow(label, FINDING).orderBy(F.xxhash64("before", "run", "after"), "before", "run", "after").limit(findings).toPandas()
 
 
@@ -204,7 +204,8 @@ def invented_findings(count: int, seed: int = 7) -> pd.DataFrame:
             lambda: f"{word()}_{word()}_{number(999)}_{word()}", lambda: f"{number(99)}.{word().capitalize()}{word()}{word()}",
             lambda: draw("0123456789abcdef", pick([16, 20])), lambda: pick("xX0*") * 8 + "0000" + pick("xX0") * int(rng.integers(0, 20)),
         ])()
-        return prose() + (names(HARMLESS) if rng.random() < 0.5 or _is_plain_hex(value) else ""), value
+        named = rng.random() < 0.5 or _is_plain_hex(value) and not value.isdigit()
+        return prose() + (names(HARMLESS) if named else ""), value
 
     rows = []
     for n in range(count):

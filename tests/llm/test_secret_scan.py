@@ -6,7 +6,7 @@ All texts, keys and passwords here are made up for the tests.
 import numpy as np
 import pytest
 
-from pennant.llm.secret_scan import LEARNED, covered, find_secrets, fit_secrets, invented_findings, rule_spans
+from pennant.llm.secret_scan import LEARNED, covered, find_secrets, fit_secrets, invented_findings, rule_spans, sample_findings
 
 HEX = "0123456789abcdef01234567"
 ACCESS = "AKIA" + "B2" * 8
@@ -68,3 +68,11 @@ def test_secrets_of_a_table(spark, model):
     first = (1, [(LEARNED, 4, 44), ("assign", 52, 82), ("hex", 58, 82)])
     assert spans == [first, first, (2, []), (3, []), (None, [("access", 0, 20)]), (4, []), (5, [("hex", 200_001, 200_025)])]
     assert find_secrets(docs.limit(0), model).count() == 0
+
+
+def test_findings_of_documents_are_labelled_by_the_rules(spark):
+    texts = [f"token={HEX} and 123456789012", f"token={HEX} and 123456789012", None, "", "no such run"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    labelled = {(r.before, r.run): r.label for r in sample_findings(docs).itertuples()}
+    assert labelled == {("", f"token={HEX}"): 1, (f"en={HEX[5:]} and "[-24:], "123456789012"): 0}
+    assert len(sample_findings(docs, findings=1)) == 1 and len(sample_findings(docs.limit(0))) == 0
