@@ -49,10 +49,12 @@ def test_network_on_unseen_findings(model):
 
 
 def test_long_runs_are_read_in_full_whatever_the_block(model):
-    run = "a1" * 3000 + "ghp_" + "Zk3" * 12
-    findings = [("password is ", run, ""), ("", "12.12.12.12.12", " x")]
-    assert np.allclose(model.pooled(findings), model.pooled(findings, block=97))
-    assert (model.pooled(findings)[0] >= model.pooled([("password is ", run[:100], "")])[0] - 1e-5).mean() > 0.9
+    plain, run = "a1" * 6000, "a1" * 3000 + "ghp_" + "Zk3" * 12 + "a1" * 3000
+    findings = [("password is ", run, ""), ("", "12.12.12.12.12", " x"), ("password is ", plain, "")]
+    pooled = model.pooled(findings)
+    assert np.allclose(pooled, model.pooled(findings, block=97))
+    # The first run has all that the last one has, and more in its middle.
+    assert (pooled[0] >= pooled[2] - 1e-5).all() and (pooled[0] > pooled[2] + 0.1).any()
 
 
 def test_secrets_of_a_table(spark, model):
