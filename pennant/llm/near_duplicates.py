@@ -38,6 +38,8 @@ BANDS = 32
 BLOCK_MEMBERS, BLOCK_SHINGLES = 3000, 1 << 22
 #: Most central members of a large family, which all of its blocks have in common.
 CENTRES = 20
+#: Bits for each id in the filter that finds the members' texts, and the power of two that ends its growth (128 MB).
+FILTER_SHARE, MOST_FILTER_BITS = 8, 30
 #: Shingles that more members than this hold are counted by matrix products of so many columns.
 _FREQUENT, _COLUMNS = 8, 2048
 
@@ -86,20 +88,44 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["id", "n_shingles", "sum_a", "sum_b", "bands"])
 
 
-def _member_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle set of each member; rows that have its id but another text are left out."""
-    for batch in batches:
-        sums = np.asarray(batch.column("sum_a"))
-        for start, stop in slices(batch.column("text")):
-            runs, bounds = _sets(batch.column("text").slice(start, stop - start))
-            own = [np.unique(runs[a:b]) for a, b in pairwise(bounds)]
-            same = np.array([len(x) > 0 and x.sum().astype(np.int64) == s for x, s in zip(own, sums[start:stop])])
-            kept = [x for x, s in zip(own, same) if s]
-            ends = np.cumsum([0, *map(len, kept)]).astype(np.int32)
-            members = batch.select(["id", "family", "n_blocks"]).slice(start, stop - start).filter(pa.array(same))
-            values = np.concatenate([np.zeros(0, np.uint64), *kept]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([*members.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                                             names=["id", "family", "n_blocks", "shingles"])
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap with a bit for the hash of each id, of a size that follows their number."""
+    size = 1 << min(max(int(FILTER_SHARE * ids.count()), 1 << 15).bit_length(), MOST_FILTER_BITS)
+    place = F.pmod(F.xxhash64("id"), F.lit(size)) + 1  # the bitmap functions count from 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(size // 8, np.uint8)
+    for row in parts.collect():
+        own = np.frombuffer(bytes(row["bits"]), np.uint8)
+        start = (row["part"] - 1) * len(own)
+        bits[start : start + len(own)] = own
+    return bits
+
+
+def _member_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` with their shingle sets.
+
+    The members' ids travel to the texts as a bitmap, so that texts are not
+    shuffled.  It lets a few other texts through, whose sets the join drops, as
+    it does where a row has a member's id but another text.
+    """
+    bits = _id_filter(members)
+    bitmap = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.asarray(batch.column("at"))
+            batch = batch.filter(pa.array((bitmap.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+            for start, stop in slices(batch.column("text")):
+                runs, bounds = _sets(batch.column("text").slice(start, stop - start))
+                own = [np.unique(runs[a:b]) for a, b in pairwise(bounds)]
+                ends = pa.array(np.cumsum([0, *map(len, own)]).astype(np.int32))
+                sums = pa.array([x.sum().astype(np.int64) for x in own], pa.int64())
+                sets = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(own).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(start, stop - start), sums, sets], names=["id", "sum_a", "shingles"])
+
+    place = F.pmod(F.xxhash64("id"), F.lit(8 * len(bits))).alias("at")
+    sets = texts.where("id is not null").select("id", "text", place).mapInArrow(run, "id long, sum_a long, shingles array<long>")
+    return sets.join(members, ["id", "sum_a"]).select("id", "family", "n_blocks", "shingles")
 
 
 def common_shingles(values: np.ndarray, owner: np.ndarray, members: int) -> np.ndarray:
@@ -239,9 +265,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     blocks = members.groupBy("family").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks"))
     members = stored(members.join(blocks, "family").select("id", "family", "n_blocks", "sum_a"), "near-members")
-    sets = stored(
-        texts.join(members, "id").select("id", "family", "n_blocks", "sum_a", "text")
-        .mapInArrow(_member_sets, "id long, family long, n_blocks long, shingles array<long>"), "near-sets")
+    sets = stored(_member_sets(texts, members), "near-sets")
     groups = _linked(sets.where("n_blocks = 1").withColumn("block", F.lit(0)))
     if not members.where("n_blocks > 1").isEmpty():
         groups = groups.union(_large_families(sets.where("n_blocks > 1"), meetings))
