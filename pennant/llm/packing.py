@@ -27,7 +27,7 @@ WINDOW = 1024
 #: A block is packed when its rests hold this many tokens.
 BLOCK_TOKENS = 1 << 21
 #: Words whose ids a Python worker remembers; beyond it starts afresh, which changes no result.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 250_000
 
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LONE_SPACE = re.compile(r" (?:\s|\Z)")
