@@ -166,3 +166,13 @@ def test_training_sample_is_bounded_and_skips_nulls(spark):
     labels = spark.createDataFrame([(i, None if i == 4 else i % 2) for i in range(20)] + [(None, 1)], "doc_id long, good int")
     assert len(training_sample(docs, labels, "good", 7)) == 7
     assert set(training_sample(docs, labels, "good").doc_id) == set(range(20)) - {4}
+
+
+def test_quality_of_very_short_texts(spark, prose):
+    _, labelled = prose
+    model = fit_quality(labelled.rename(columns={"quality": "label"})[["text", "label"]].fillna({"text": ""}))
+    texts = [None, "", "hello", "hello hello", "two words", "a b c", "x " * 5000]
+    alone = [score_quality(spark.createDataFrame([(1, t, "x")], DOCS), model).first().quality for t in texts]
+    together = score_quality(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS).coalesce(1), model).orderBy("doc_id").collect()
+    assert alone == [r.quality for r in together] and all(0 <= s <= 1 for s in alone)
+    assert score_quality(spark.createDataFrame([], DOCS), model).count() == 0

@@ -101,3 +101,25 @@ def test_benchmark_copies_exact_and_edited(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(k, k) for k in range(6)} | {(10 + k, k) for k in range(6)}
     assert all((r.score, r.first_word, r.last_word) == (1.0, 50, 89) for r in got if r.doc_id < 10)
     assert find_benchmark_copies(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_every_acceptable_copy_of_a_short_item_is_found(spark):
+    """Items of 9 to 39 words with up to a quarter of the words changed, at evenly spread and at random places."""
+    rng = np.random.default_rng(6)
+    new = lambda n: [f"w{rng.integers(10**7)}" for _ in range(n)]
+    items, texts, want = [], [], set()
+    for size in range(9, 40):
+        item, changes = new(size), size // 4
+        items.append((size, " ".join(item)))
+        # The first word's change would only shorten the copy, which then scores more.
+        for places in (np.linspace(size / (changes + 1), size - 1, changes).astype(int), 1 + rng.permutation(size - 2)[:changes]):
+            copy = list(item)
+            for at in places:
+                copy[at] = new(1)[0]
+            texts.append((len(texts), " ".join(new(60) + copy + new(60))))
+            if align(np.array([hash(w) for w in item]), np.array([hash(w) for w in copy]))[0] >= size / 2:
+                want.add((texts[-1][0], size))
+    texts += [(1000, "before it four words exactly here after"), (1001, "before it four words here after"), (1002, "ab cd"), (1003, "ab cd ef")]
+    items += [(1, "four words exactly here"), (2, "ab cd")]
+    got = find_benchmark_copies(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want | {(1000, 1), (1002, 2)} and len(want) > 50
