@@ -8,6 +8,8 @@ they stored or computed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,10 @@ def player_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def player_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.player_trend(pitcher_profile(spark, data_dir), hitter_profile(spark, data_dir), defense_profile(spark, data_dir))
+
+
 def minmax_scale_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = _t(spark, data_dir, "team_seasons")
     return minmax_scale(
@@ -257,6 +263,10 @@ def scoreboard_latest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sinks.read_published(spark, f"{out}/latest")
 
 
+def game_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoreboard.game_timeline(scoreboard.scoreboard_rows(_t(spark, data_dir, "fetched_pages")))
+
+
 def game_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoreboard.game_outcome(scoreboard.scoreboard_latest(_t(spark, data_dir, "fetched_pages")))
 
@@ -422,6 +432,11 @@ def game_reconciliation(spark: SparkSession, data_dir: str, archive_root: str |
     return results.reconcile_games(scoreboard.scoreboard_latest(_t(spark, data_dir, "fetched_pages")), ledger, games)
 
 
+def standings_by_day(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
+    games, ledger = _archive(spark, data_dir, archive_root)
+    return results.standings_by_day(ledger, games)
+
+
 def favorite_team_results(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
     games, _ = _archive(spark, data_dir, archive_root)
     newest = sinks.materialize(results.newest_results(_t(spark, data_dir, "teams"), games), "newest_results")
@@ -431,18 +446,29 @@ def favorite_team_results(spark: SparkSession, data_dir: str, archive_root: str
 
 # --- home page ------------------------------------------------------------------
 
-def home_page_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Each league's home page; the store under ``root`` keeps what it shows and parses only newer pages."""
-    root = root or run_dir(spark, "home_page")
+def _newest_content(spark: SparkSession, data_dir: str, root: str, kinds: Sequence[str]) -> list[DataFrame]:
+    """Each league's newest content of the given kinds; the store under ``root`` keeps it and parses only newer pages."""
     pages, new, parsed = _t(spark, data_dir, "fetched_pages"), {}, 0
     held = storage.latest_version(spark, root) is not None
-    for kind in home_page.KINDS:
+    for kind in kinds:
         before = [sinks.read_published(spark, root, name) for name in (kind, f"{kind}_without_content")] if held else []
         new[kind], new[f"{kind}_without_content"], count = home_page.find_newest(pages, kind, *before)
         parsed += count
     if parsed or not held:
         sinks.publish(spark, root, new)
-    return home_page.home_pages(*(sinks.read_published(spark, root, kind) for kind in home_page.KINDS))
+    return [sinks.read_published(spark, root, kind) for kind in kinds]
+
+
+def home_page_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each league's home page: its newest scoreboard and its current standings."""
+    return home_page.home_pages(*_newest_content(spark, data_dir, root or run_dir(spark, "home_page"), ("boards", "standings")))
+
+
+def ranking_page(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each league's ranking page: past, predicted and current ranks, the last from stored standings."""
+    (standings,) = _newest_content(spark, data_dir, root or run_dir(spark, "ranking_page"), ("standings",))
+    series = rankings.union_rankings(_t(spark, data_dir, "rank_history"), standings.select("league", F.inline("content")))
+    return rankings.ranking_pages(rankings.mean_rank(series).checkpoint(), standings)
 
 
 # --- stored profiles -------------------------------------------------------------

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.functions.columns import (
@@ -205,6 +205,17 @@ def player_profile_lookup(
     )
 
 
+def player_trend(pitcher: DataFrame, hitter: DataFrame, defense: DataFrame) -> DataFrame:
+    """Each player's profile values with the place of their season among the player's seasons in that role."""
+    columns = ["league", "team", "name", "role", "metric", "season", "axis", "value"]
+    rows = None
+    for role, profile in (("pitcher", pitcher), ("hitter", hitter), ("fielder", defense)):
+        own = profile.withColumn("role", F.lit(role)).select(*columns)
+        rows = own if rows is None else rows.unionByName(own)
+    seasons = Window.partitionBy("league", "team", "name", "role").orderBy("season")
+    return rows.select(*columns[:7], F.dense_rank().over(seasons).alias("season_ord"), "value")
+
+
 # --- bounds, for stores that must notice when they move -------------------------
 
 def team_bounds(team_seasons: DataFrame) -> DataFrame:

@@ -103,3 +103,36 @@ def favorite_team_results(snapshot: DataFrame, results: DataFrame) -> DataFrame:
     listed = snapshot.select("user_id", F.posexplode("my_team").alias("pos", "team"))
     return listed.join(results, "team", "left").select(
         "user_id", "pos", "team", "league", "game_date", "opponent", "team_score", "opponent_score", "outcome")
+
+
+# --- standings computed from results ------------------------------------------------
+
+def standings_by_day(ledger: DataFrame, games: DataFrame) -> DataFrame:
+    """Each league's standings after every archived day, from the results up to that day; rainouts count for nothing.
+
+    Teams are ranked by their share of wins among decided games, equal shares
+    alike and teams without a decided game last.  The totals of a day are added
+    up per team first, so the windows hold a row for each day or team.
+    """
+    def side(own: int, other: int):
+        score, against = F.col(f"score{own}"), F.col(f"score{other}")
+        return F.struct(F.col(f"team{own}").alias("team"), *[
+            F.coalesce(test.cast("int"), F.lit(0)).alias(name) for name, test in (("wins", score > against), ("losses", score < against), ("draws", score == against))])
+
+    totals = ("wins", "losses", "draws")
+    played = games.where(~F.col("rainout")).select("league", "game_date", F.inline(F.array(side(1, 2), side(2, 1))))
+    by_day = played.groupBy("league", "team", "game_date").agg(*[F.sum(c).alias(c) for c in totals])
+    first = by_day.groupBy("league", "team").agg(F.min("game_date").alias("first_day"))
+    days = ledger.select("league", "game_date").join(first, "league").where(F.col("game_date") >= F.col("first_day"))
+    so_far = Window.partitionBy("league", "team").orderBy("game_date")
+    table = days.join(by_day, ["league", "team", "game_date"], "left").select(
+        "league", "game_date", "team", *[F.sum(F.coalesce(c, F.lit(0))).over(so_far).cast("int").alias(c) for c in totals])
+    decided = F.col("wins") + F.col("losses")
+    table = table.withColumn("wpct", F.when(decided > 0, F.col("wins") / decided))
+    day = Window.partitionBy("league", "game_date")
+    best = F.struct(F.coalesce("wpct", F.lit(-1.0)), "wins", -F.col("losses"))
+    leader = F.max_by(F.struct("wins", "losses"), best).over(day)
+    behind = ((leader["wins"] - F.col("wins")) + (F.col("losses") - leader["losses"])) / 2
+    return table.select(
+        "league", "game_date", "team", F.rank().over(day.orderBy(F.col("wpct").desc_nulls_last())).alias("rank"),
+        (decided + F.col("draws")).alias("games"), *totals, behind.alias("games_behind"), "wpct")
