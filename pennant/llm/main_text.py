@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*)>|<[!?][^<>]*>", re.S)
 _ATTRIBUTES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -31,7 +31,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _CLOSES_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 #: What speaks for (above 0) or against (below 0) content, in units of cost.
-_ELEMENTS = {"article": 3.0, "main": 3.0, "nav": -8.0, "footer": -8.0, "aside": -8.0, "form": -8.0, "button": -8.0, "menu": -8.0, "dialog": -8.0}
+_ELEMENTS = {"article": 3.0, "main": 3.0, "h1": 1.5, "nav": -8.0, "footer": -8.0, "aside": -8.0, "form": -8.0, "button": -8.0, "menu": -8.0, "dialog": -8.0}
 #: A page header holds no article; the header of an article may hold its title.
 _PAGE_HEADER = -8.0
 #: Words in class, id or role that name boilerplate.
@@ -39,11 +39,17 @@ _NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|gdpr|popup|modal|nav(?:bar|igation)?|menu|breadcrumbs?"
     r"|side-?bar|footer|header|masthead|comments?|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|login|signup|search|widget|pagination|contentinfo|complementary)(?:$|[\s_-])", re.I)
 _NAMED = -8.0
+_HEADING = re.compile(r"h[1-6]")
 #: What such a name costs on a container that holds the page's text, as in "content-with-sidebar".
 _NAMED_WRAPPER = -0.4
+#: What a name costs inside the article if boilerplate is only a part of it, as in "notice-board".
+_NAMED_IN_PART = -2.5
 _BIAS, _WORDS, _LINKS = -0.5, 1.5, -5.0
+#: What link text inside the article gets back of its cost: articles name their sources.
+_LINKS_IN_ARTICLE = 3.0
 #: Cost of parting neighbours, and blocks of one parent.
 _NEIGHBOURS, _SIBLINGS = 0.4, 0.3
+_LEAST_FLOW = 1e-9
 
 
 @dataclass
@@ -74,18 +80,26 @@ def _evidence(name: str, inherited: float, in_article: bool) -> float:
     return inherited + value
 
 
-def _is_named(name: str, attributes: str) -> bool:
-    return bool(attributes) and name not in ("html", "body", "article", "main") and any(
-        _NAMES.search(v.strip("\"'")) for _, v in _ATTRIBUTES.findall(attributes))
+def _named(name: str, attributes: str) -> str:
+    """How an element's names speak of boilerplate: 'whole' if one of them is such a word, 'part' if it has one, or ''."""
+    if not attributes or name in ("html", "body", "article", "main"):
+        return ""
+    names = [v.strip("\"'") for _, v in _ATTRIBUTES.findall(attributes)]
+    if not any(map(_NAMES.search, names)):
+        return ""
+    whole = any((found := _NAMES.search(word)) and found[0] == word for value in names for word in value.split())
+    return "whole" if whole and not _HEADING.fullmatch(name) else "part"
 
 
-def _weigh_names(blocks: list[Block], above: dict[int, tuple[int, ...]]) -> None:
-    """Adds what the names of ancestors cost.
+def _weigh_names(blocks: list[Block], above: dict[int, tuple[int, ...]], in_part: set[int]) -> None:
+    """Adds what the names of ancestors cost, and takes off what links cost inside the longest article.
 
     A name rules its container out, unless most of the page's text lies there.
     Where that includes the longest article, only the containers around the
-    article are spared, and comments beside it are not.  ``above`` has the named
-    ancestors of each outermost article.
+    article are spared, and comments beside it are not.  Inside that article a
+    name that speaks of boilerplate only in part is a cost like others.
+    ``above`` has the named ancestors of each outermost article, and ``in_part``
+    the elements with such names.
     """
     articles, containers = Counter(), Counter()
     for block in blocks:
@@ -100,7 +114,11 @@ def _weigh_names(blocks: list[Block], above: dict[int, tuple[int, ...]]) -> None
     else:
         wrappers = {k for k, size in containers.items() if 2 * size > total}
     for block in blocks:
-        block.evidence += sum(_NAMED_WRAPPER if k in wrappers else _NAMED for k in block.named)
+        inside = longest and block.article == longest
+        block.evidence += sum(
+            _NAMED_WRAPPER if k in wrappers else _NAMED_IN_PART if inside and k in in_part and k not in above[longest] else _NAMED for k in block.named)
+        if inside:
+            block.evidence += _LINKS_IN_ARTICLE * min(1.0, block.links / len(block.text))
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -109,6 +127,8 @@ def text_blocks(page: str) -> list[Block]:
     # Name, evidence, number, outermost article and named ancestors of each open element.
     stack: list[tuple[str, float, int, int, tuple[int, ...]]] = [("", 0.0, 0, 0, ())]
     above_article: dict[int, tuple[int, ...]] = {}
+    in_part: set[int] = set()
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     links = count = anchors = 0
 
@@ -124,6 +144,7 @@ def text_blocks(page: str) -> list[Block]:
     def close(depth: int) -> None:
         nonlocal anchors
         anchors -= sum(e[0] == "a" for e in stack[depth:])
+        opened.subtract(e[0] for e in stack[depth:])
         del stack[depth:]
 
     at = 0
@@ -143,9 +164,8 @@ def text_blocks(page: str) -> list[Block]:
         if name not in _INLINE:
             end_block()
         if tag[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
-            if depth:
-                close(depth)
+            if opened[name] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name))
         elif name in _UNSEEN:
             closing = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = closing.end() if closing else len(page)
@@ -154,7 +174,7 @@ def text_blocks(page: str) -> list[Block]:
                 depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] not in _INLINE), 0)
                 if stack[depth][0] == "p":
                     close(depth)
-            elif name == "li" and any(e[0] == "li" for e in stack):
+            elif name == "li" and opened["li"] > 0:
                 depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] in ("li", "ul", "ol", "menu")), 0)
                 if stack[depth][0] == "li":
                     close(depth)
@@ -164,10 +184,14 @@ def text_blocks(page: str) -> list[Block]:
             article = above[3] or (count if name in ("article", "main") else 0)
             if article == count:
                 above_article[count] = above[4]
-            named = (*above[4], count) if _is_named(name, tag[3]) else above[4]
+            kind = _named(name, tag[3])
+            named = (*above[4], count) if kind else above[4]
+            if kind == "part":
+                in_part.add(count)
+            opened[name] += 1
             stack.append((name, _evidence(name, above[1], above[3] > 0), count, article, named))
     end_block()
-    _weigh_names(blocks, above_article)
+    _weigh_names(blocks, above_article, in_part)
     return blocks
 
 
@@ -175,8 +199,9 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
     """Which nodes stay on the content side when the flow between the terminals is greatest.
 
     A node with a cost above 0 is joined to the content terminal with that
-    capacity, one below 0 to the other; edges hold in both directions.
-    Shortest augmenting paths are filled one after the other.
+    capacity, one below 0 to the other; edges hold in both directions.  In each
+    turn all shortest augmenting paths are filled together.  Blocks exchange
+    flow with those near them, so a few turns do for a page of any length.
     """
     ends: list[list[int]] = [[] for _ in costs]
     target, room = [], []
@@ -187,29 +212,46 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
         room += [capacity, capacity]
     supply, drain = [max(c, 0.0) for c in costs], [max(-c, 0.0) for c in costs]
     while True:
-        came = {k: -1 for k, s in enumerate(supply) if s > 1e-9}
-        queue, last = deque(came), -1
+        # Steps from the content terminal, up to the nearest nodes that can still drain.
+        steps = {k: 0 for k, s in enumerate(supply) if s > _LEAST_FLOW}
+        queue, nearest = deque(steps), None
         while queue:
             node = queue.popleft()
-            if drain[node] > 1e-9:
-                last = node
-                break
+            if drain[node] > _LEAST_FLOW and nearest is None:
+                nearest = steps[node]
+            if nearest is not None:
+                continue
             for edge in ends[node]:
-                if room[edge] > 1e-9 and target[edge] not in came:
-                    came[target[edge]] = edge
+                if room[edge] > _LEAST_FLOW and target[edge] not in steps:
+                    steps[target[edge]] = steps[node] + 1
                     queue.append(target[edge])
-        if last < 0:
-            return [k in came for k in range(len(costs))]
-        path, node = [], last
-        while came[node] >= 0:
-            path.append(came[node])
-            node = target[came[node] ^ 1]
-        flow = min([supply[node], drain[last], *(room[e] for e in path)])
-        supply[node] -= flow
-        drain[last] -= flow
-        for edge in path:
-            room[edge] -= flow
-            room[edge ^ 1] += flow
+        if nearest is None:
+            return [k in steps for k in range(len(costs))]
+        tried = dict.fromkeys(steps, 0)  # edges of a node that lead no further in this turn
+        for source in [k for k, step in steps.items() if step == 0]:
+            path, node = [], source
+            while supply[source] > _LEAST_FLOW:
+                if steps[node] == nearest and drain[node] > _LEAST_FLOW:
+                    flow = min([supply[source], drain[node], *(room[e] for e in path)])
+                    supply[source] -= flow
+                    drain[node] -= flow
+                    for edge in path:
+                        room[edge] -= flow
+                        room[edge ^ 1] += flow
+                    path, node = [], source
+                    continue
+                while tried[node] < len(ends[node]):
+                    edge = ends[node][tried[node]]
+                    if steps[node] < nearest and room[edge] > _LEAST_FLOW and steps.get(target[edge]) == steps[node] + 1:
+                        path.append(edge)
+                        node = target[edge]
+                        break
+                    tried[node] += 1
+                else:
+                    if not path:
+                        break
+                    node = target[path.pop() ^ 1]
+                    tried[node] += 1
 
 
 def main_text(page: str | None) -> str:

@@ -176,3 +176,23 @@ def test_quality_of_very_short_texts(spark, prose):
     together = score_quality(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS).coalesce(1), model).orderBy("doc_id").collect()
     assert alone == [r.quality for r in together] and all(0 <= s <= 1 for s in alone)
     assert score_quality(spark.createDataFrame([], DOCS), model).count() == 0
+
+
+def test_main_text_keeps_named_and_linked_parts_of_an_article():
+    # Invented pages.
+    long = "<p>The harbour was rebuilt after the storm, and ships from all over the coast came back within a year.</p>"
+    line = "Miners came for the gold of the river."
+    for part in (f'<section id="search-for-gold"><p>{line}</p></section>', f'<div class="notice-board">{line}</div>', f'<h2 class="social history">{line}</h2>',
+                 f"<p><a href=/x>{line}</a></p>", f"<ul><li><a href=/x>{line}</a></li></ul>"):
+        assert line in main_text(f"<article>{long}{part}{long}</article>")
+    for part in (f'<div class="ad">{line}</div>', f'<div class="box newsletter">{line}</div>', f"<nav><a href=/>{line}</a></nav>", f"<aside>{line}</aside>"):
+        assert line not in main_text(f"<article>{long}{part}{long}</article>")
+    assert main_text(f"<body><h1>Harbour</h1>{long * 2}</body>").startswith("Harbour\n")
+
+
+def test_main_text_of_very_long_pages():
+    import time
+
+    start = time.process_time()
+    assert main_text("<p>A short line.</p><p><a href=/>x</a></p>" * 10_000 + "<a " * 20_000 + "</i>" * 20_000) is not None
+    assert time.process_time() - start < 20  # a second or two; growth with the square would take minutes
