@@ -267,8 +267,15 @@ def game_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoreboard.game_timeline(scoreboard.scoreboard_rows(_t(spark, data_dir, "fetched_pages")))
 
 
-def game_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoreboard.game_outcome(scoreboard.scoreboard_latest(_t(spark, data_dir, "fetched_pages")))
+def _latest_games(spark: SparkSession, data_dir: str, latest_root: str | None) -> DataFrame:
+    """The table that :func:`scoreboard_latest` stored under ``latest_root``, or else the same rows from all pages."""
+    if latest_root:
+        return sinks.read_published(spark, f"{latest_root}/latest")
+    return scoreboard.scoreboard_latest(_t(spark, data_dir, "fetched_pages"))
+
+
+def game_outcome(spark: SparkSession, data_dir: str, latest_root: str | None = None) -> DataFrame:
+    return scoreboard.game_outcome(_latest_games(spark, data_dir, latest_root))
 
 
 # --- standings and ranks --------------------------------------------------------------
@@ -427,9 +434,10 @@ def _archive(spark: SparkSession, data_dir: str, archive_root: str | None) -> tu
     return archive_preview(spark, data_dir)
 
 
-def game_reconciliation(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
+def game_reconciliation(spark: SparkSession, data_dir: str, archive_root: str | None = None,
+                        latest_root: str | None = None) -> DataFrame:
     games, ledger = _archive(spark, data_dir, archive_root)
-    return results.reconcile_games(scoreboard.scoreboard_latest(_t(spark, data_dir, "fetched_pages")), ledger, games)
+    return results.reconcile_games(_latest_games(spark, data_dir, latest_root), ledger, games)
 
 
 def standings_by_day(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:

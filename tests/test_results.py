@@ -134,6 +134,15 @@ def test_results_of_the_stored_tables(spark, data_root):
     assert shown.select("user_id", "pos", "team").exceptAll(listed).isEmpty() and shown.count() == listed.count()
 
 
+def test_stored_tables_give_the_same_rows(spark, data_root, tmp_path):
+    folder, latest, archived = f"{data_root}/odd", str(tmp_path / "latest"), str(tmp_path / "archive")
+    jobs.scoreboard_latest(spark, folder, latest)
+    jobs.game_archive_update(spark, folder, archived)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(jobs.game_outcome(spark, folder, latest)) == rows(jobs.game_outcome(spark, folder))
+    assert rows(jobs.game_reconciliation(spark, folder, archived, latest)) == rows(jobs.game_reconciliation(spark, folder))
+
+
 # --- home page ---------------------------------------------------------------------------
 
 def test_home_page_parses_newer_pages_only(spark, tmp_path, monkeypatch):
