@@ -59,6 +59,31 @@ def test_licenses_by_word_place(spark):
     assert [n.label for n in got[5].notices] == ["gpl-3.0"]
 
 
+def test_licenses_by_edited_notices(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+           "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    filler = "Some words stand before it. " * 300
+    texts = {
+        1: (gpl, {"gpl-3.0"}),
+        2: (filler + gpl.replace("free software:", "free and open software:").replace("version 3", "version 2") + filler, {"gpl-2.0"}),
+        3: (gpl.replace("GNU General", "GNU Affero General"), {"agpl-3.0"}),
+        4: (gpl.replace("GNU General", "GNU Lesser General").replace("program", "library"), {"lgpl"}),
+        5: (bsd.replace("are permitted", "are hereby permitted"), {"bsd"}),
+        6: ("The Free Software Foundation published a version of its licence; redistribute this program as you like.", set()),
+        7: ("General notes on the public: GNU is software, and a license is a license.", set()),
+        8: ("words license gnu " * 20_000 + gpl, {"gpl-3.0"}),
+        9: (gpl[60:], {"gpl-3.0"}),
+    }
+    other = [(100 + k, "You can use the words of this text for any other purpose, free of charge", "x") for k in range(20)]
+    got = {r.doc_id: r for r in find_licenses(spark.createDataFrame([(k, t, "x") for k, (t, _) in texts.items()] + other, DOCS)).collect()}
+    assert {k: {n.label for n in got[k].notices} for k in texts} == {k: labels for k, (_, labels) in texts.items()}
+    # Measured from the key phrase, which two added words have moved.
+    assert {n.first for n in got[2].notices} == {1502}
+    assert not any(got[k].notices for k, _, _ in other)
+    assert find_licenses(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
