@@ -9,6 +9,7 @@ they stored or computed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pennant.functions import columns as C
 from pennant.operators.scaling import first_match as _first_match
 from pennant.operators.scaling import metrics_long, minmax_scale
-from pennant.plans import accounts, boxscores, home_page, profiles, rankings, results, scoreboard, teams
+from pennant.plans import accounts, boxscores, fans, forecast, home_page, imports, profiles, rankings, results, scoreboard, teams
 from pennant.plans.pages import boxscore_pages
 from pennant.sources import archive, profile_store, sinks, storage
 from pennant.sources.storage import run_dir
@@ -70,6 +71,20 @@ def player_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.player_trend(pitcher_profile(spark, data_dir), hitter_profile(spark, data_dir), defense_profile(spark, data_dir))
 
 
+def import_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check all season statistics and write each table, parted into clean rows and a quarantine.
+
+    Returns every row's ``source, row_id`` and ``problem``, null for clean rows.
+    """
+    out = out_dir or run_dir(spark, "season_imports")
+    tables = {name: _t(spark, data_dir, name) for name in imports.SEASON_KEYS}
+    sinks.publish(spark, out, imports.check_all_seasons(tables, _t(spark, data_dir, "teams")), partition_by=("status",))
+    problems = [
+        sinks.read_published(spark, out, name).select(F.lit(name).alias("source"), "row_id", "problem") for name in tables
+    ]
+    return reduce(DataFrame.unionByName, problems)
+
+
 def minmax_scale_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = _t(spark, data_dir, "team_seasons")
     return minmax_scale(
@@ -236,6 +251,10 @@ def favorites_batch(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return sinks.read_published(spark, out, "accounts")
 
 
+def fan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fans.fan_history(_t(spark, data_dir, "account_docs"), _t(spark, data_dir, "fav_commands"))
+
+
 def mypage_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = accounts.apply_all_favorites(
         _t(spark, data_dir, "account_docs"), _t(spark, data_dir, "fav_commands")
@@ -520,6 +539,10 @@ def defense_profile_refresh(spark: SparkSession, data_dir: str, root: str | None
 
 # --- rank outputs ----------------------------------------------------------------
 
+def rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_ranks(_t(spark, data_dir, "rank_history"), _t(spark, data_dir, "team_seasons"))
+
+
 def rank_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the three rank outputs as one new version and publish it at once."""
     root = root or run_dir(spark, "rank_outputs")

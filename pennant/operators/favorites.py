@@ -97,7 +97,7 @@ def command_summary(commands: DataFrame, since: DataFrame | None = None) -> Data
     )
 
 
-def _start_entries(accounts: DataFrame, kinds: Sequence[str]) -> DataFrame:
+def start_entries(accounts: DataFrame, kinds: Sequence[str] = (TEAM_KIND, PLAYER_KIND)) -> DataFrame:
     """Starting list entries of the chosen kinds, each item at its first place."""
     parts = []
     if TEAM_KIND in kinds:
@@ -130,7 +130,7 @@ def apply_favorites(
         summary = command_summary(commands)
     if len(kinds) == 1:
         summary = summary.where(F.col("kind") == kinds[0])
-    start = _start_entries(accounts, kinds)
+    start = start_entries(accounts, kinds)
     merged = start.join(summary, list(KEYS), "full")
     survives = F.when(F.col("last_remove").isNull() & F.col("last_add").isNull(),
                       F.col("start_pos").isNotNull()).otherwise(

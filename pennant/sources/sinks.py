@@ -26,7 +26,7 @@ def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None
     writer.parquet(path)
 
 
-def publish(spark, root: str, outputs: dict[str, DataFrame]) -> str:
+def publish(spark, root: str, outputs: dict[str, DataFrame], partition_by: tuple[str, ...] = ()) -> str:
     """Write ``outputs`` together as a new committed version under ``root``.
 
     Each output goes to ``<root>/<version>/<name>``; the version becomes
@@ -38,7 +38,7 @@ def publish(spark, root: str, outputs: dict[str, DataFrame]) -> str:
 
     version = storage.new_version()
     for name, df in outputs.items():
-        write_new(df, f"{root}/{version}/{name}")
+        write_new(df, f"{root}/{version}/{name}", partition_by)
     storage.commit(spark, f"{root}/{version}")
     return f"{root}/{version}"
 

@@ -19,6 +19,7 @@ QUERIES = {
     "hitter_profile": jobs.hitter_profile,
     "defense_profile": jobs.defense_profile,
     "team_trend": jobs.team_trend,
+    "stats_import": jobs.import_seasons,
     "enrich_team": jobs.enrich_team,
     "team_page": jobs.team_page,
     "player_lookup": jobs.player_lookup,
