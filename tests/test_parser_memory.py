@@ -1,5 +1,7 @@
 """What a parsing worker holds at a time; the pages are made up for the tests."""
 
+import gc
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +26,17 @@ def test_few_parsed_pages_are_held_at_a_time(spark):
     assert most <= 2 * html._PAGES_AT_ONCE
 
 
+def test_a_page_is_freed_without_garbage_collection():
+    page = '<div class="today-game"><ul><li class="game-cont"><div class="top"><ul><li>North Park</ul></div></ul></div>'
+    gc.collect()
+    gc.disable()
+    try:
+        assert html.scoreboard_fields(page)["cards"][0]["top_items"] == ["North Park"]
+        assert not [o for o in gc.get_objects() if isinstance(o, html.Node)]
+    finally:
+        gc.enable()
+
+
 def test_rows_of_a_table_leave_out_those_of_tables_within():
     page = "<table><tr><th>Team<tr><td>Owls<td><table><tr><td>inner</table><tr><td>Foxes</table>"
     assert html.standings_fields(page, 0) == {"n_tables": 2, "rows": [["Owls", "inner"], ["Foxes"]]}
